@@ -110,3 +110,21 @@ VALIDATE_EXTRACT_ROWS_SQL = with_rides(
     + " UNION ALL ".join(f"SELECT extract_file, '{e}' AS event FROM stacked WHERE {cond}" for e, cond in BAD_EVENT_SQL.items())
     + ") GROUP BY extract_file, event"
 )
+
+
+# Day read back by default from the staged clean ride table.
+STAGE_DAY = "2024-05-31"
+
+
+def stage_table(spark: SparkSession, data_dir: str, day: str = STAGE_DAY) -> DataFrame:
+    """Write the clean ride table partitioned by pickup day into a fresh folder
+    under the shared folder, and read one day back (partition-pruned)."""
+    from ridescope.session import new_run_folder
+    from ridescope.sources.tables import read_partitioned, write_partitioned
+
+    path = new_run_folder(spark, "clean-rides")
+    write_partitioned(clean_ride_table(spark, data_dir), path)
+    return read_partitioned(spark, path, day).select("rideId", "pickup_day", "status_v2")
+
+
+STAGE_TABLE_SQL = with_rides("SELECT rideId, pickup_day, status_v2 FROM clean WHERE pickup_day = DATE '2024-05-31'")
