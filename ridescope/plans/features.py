@@ -216,8 +216,11 @@ CLASS_BALANCE_SQL = with_rides(
 
 
 def standardized_features(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Feature table with split, every numeric feature z-scored on training rows."""
-    feats = sp.random_split(ft.cancel_feature_table(clean_ride_table(spark, data_dir)), seed=seed)
+    """Feature table with split, every numeric feature z-scored on training rows.
+
+    The split feature table is checkpointed to the shared folder first: model
+    fits read it many times, and a short lineage keeps recovery cheap."""
+    feats = sp.random_split(ft.cancel_feature_table(clean_ride_table(spark, data_dir)), seed=seed).checkpoint()
     params = sp.fit_standardizer(feats.filter(F.col("split") == "train"), list(ft.NUMERIC_FEATURES))
     return sp.apply_standardizer(feats, params)
 

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Constraint inference grows combinatorially on wide, deeply aliased
+    # feature plans; it adds nothing these jobs need.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -29,8 +32,10 @@ def build_session(master: str | None = None, app_name: str = "ridescope", **conf
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Extract times are zone-less wall clock; all arithmetic assumes UTC."""
+    """Extract times are zone-less wall clock; all arithmetic assumes UTC.
+    Constraint inference is switched off (see ``DEFAULT_CONF``)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def shared_folder(spark: SparkSession) -> str:

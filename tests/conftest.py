@@ -27,6 +27,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
