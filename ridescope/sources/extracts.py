@@ -125,7 +125,13 @@ def read_extract_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
     the dispatch system."""
     frames = []
     for folder in folders:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(folder)
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .csv(folder)
+        )
         names = raw.columns
         typed = raw.select(
             *[
