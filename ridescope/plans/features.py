@@ -45,7 +45,7 @@ _HISTORY_CTE = """
     sum(CASE WHEN status_v2 = 'CancelledDayOf' THEN 1 ELSE 0 END) OVER w AS c_day,
     sum(CASE WHEN status_v2 = 'CancelledHourOf' THEN 1 ELSE 0 END) OVER w AS c_hour,
     count(*) OVER w AS c_all
-  FROM live
+  FROM (SELECT *, datediff('day', DATE '1970-01-01', pickup_day) AS epoch_days FROM live)
   WINDOW w AS (PARTITION BY patientMedicalId ORDER BY epoch_days RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 hist AS (
@@ -57,12 +57,12 @@ hist AS (
 )"""
 
 RIDER_HISTORY_SQL = with_rides(
-    _HISTORY_CTE.replace("FROM live\n  WINDOW", "FROM (SELECT *, datediff('day', DATE '1970-01-01', pickup_day) AS epoch_days FROM live)\n  WINDOW")
+    _HISTORY_CTE
     + "\nSELECT rideId, Completed_Count, CancelledDayOfPct, CancelledHourOfPct FROM hist"
 )
 
 _FEATURES_CTE = (
-    _HISTORY_CTE.replace("FROM live\n  WINDOW", "FROM (SELECT *, datediff('day', DATE '1970-01-01', pickup_day) AS epoch_days FROM live)\n  WINDOW")
+    _HISTORY_CTE
     + """,
 features AS (
   SELECT l.rideId,
