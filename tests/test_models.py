@@ -101,8 +101,27 @@ def test_nmf_factors_and_error(spark):
     rows = [(d, f"t{t}", 1.0) for d in range(20) for t in (range(0, 4) if d < 10 else range(4, 8))]
     x = spark.createDataFrame(rows, "rideId bigint, term string, weight double")
     model = fit_nmf(x, rank=2, max_iter=30, check_every=5, tol=0.0)
-    assert all(a >= b - 1e-9 for a, b in zip(model.errors, model.errors[1:]))
+    # The error comes from ||X||² - 2·cross + Gram terms, which resolves it only to
+    # about sqrt(machine epsilon)·||X|| once the fit is near exact.
+    floor = 1e-7 * model.errors[0]
+    assert all(a >= b - floor for a, b in zip(model.errors, model.errors[1:]))
     assert all(v >= 0 for r in model.term_topics.collect() for v in r.v)
     tops = top_terms(model, 4).collect()
     groups = {frozenset(r.term for r in tops if r.topic == k) for k in (0, 1)}
     assert groups == {frozenset(f"t{i}" for i in range(4)), frozenset(f"t{i}" for i in range(4, 8))}
+
+
+def test_rank_sweep_matches_separate_fits(spark):
+    from ridescope.operators.topics import _fit_blocks, fit_nmf
+
+    # Three overlapping planted topics with uneven weights.
+    rows = [(d, f"t{t}", 1.0 + (d * t) % 3) for d in range(30) for t in range(d % 3 * 3, d % 3 * 3 + 5)]
+    x = spark.createDataFrame(rows, "rideId bigint, term string, weight double")
+    w, h, history, rounds = _fit_blocks(x, [1, 2, 3], 6, 7, "rideId", "weight", 0.0, 3)
+    assert rounds == 6
+    sweep_h = {r.term: r.v for r in h.collect()}
+    for i, (start, rank) in enumerate([(0, 1), (1, 2), (3, 3)]):
+        alone = fit_nmf(x, rank=rank, max_iter=6, seed=7, tol=0.0, check_every=3)
+        assert [e[i] for e in history] == pytest.approx(alone.errors, rel=1e-6)
+        for r in alone.term_topics.collect():
+            assert sweep_h[r.term][start : start + rank] == pytest.approx(r.v, rel=1e-6, abs=1e-12)
