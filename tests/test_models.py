@@ -125,3 +125,19 @@ def test_rank_sweep_matches_separate_fits(spark):
         assert [e[i] for e in history] == pytest.approx(alone.errors, rel=1e-6)
         for r in alone.term_topics.collect():
             assert sweep_h[r.term][start : start + rank] == pytest.approx(r.v, rel=1e-6, abs=1e-12)
+
+
+def test_adaboost_regressor_fits_steps(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from ridescope.operators.models import fit_adaboost_regressor
+
+    # A two-step target on one feature, plus one outlying row.
+    rows = [(float(i), Vectors.dense([float(i)]), 10.0 if i < 20 else 30.0) for i in range(40)]
+    rows.append((40.0, Vectors.dense([40.0]), 100.0))
+    train = spark.createDataFrame(rows, ["k", "features", "y"])
+    model = fit_adaboost_regressor(train, rounds=6, rate=1.0, label="y")
+    assert 1 <= len(model.stages) == len(model.log_betas) <= 6
+    assert all(b > 0 for b in model.log_betas)
+    preds = {r.k: r.prediction for r in model.transform(train).collect()}
+    assert all(abs(preds[float(i)] - (10.0 if i < 20 else 30.0)) < 1e-6 for i in range(40))
