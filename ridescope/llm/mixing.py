@@ -40,9 +40,11 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None, source: str = "
         given = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
         sizes = sizes.withColumn("weight", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)))
-    total = sizes.agg(F.sum("docs").alias("all_docs"), F.sum("weight").alias("all_weight"))
-    rate = F.try_divide(F.col("weight") * F.col("all_docs"), F.col("all_weight") * F.col("docs"))
-    return sizes.join(F.broadcast(total)).select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+    sizes = sizes.checkpoint()
+    docs_in_all, weight_of_all = sizes.agg(F.sum("docs"), F.sum("weight")).first()
+    if not weight_of_all:
+        return sizes.select("source", F.lit(0.0).alias("rate"))
+    return sizes.select("source", (F.col("weight") / weight_of_all * docs_in_all / F.col("docs")).alias("rate"))
 
 
 def poisson_table(mean: Column) -> Column:
