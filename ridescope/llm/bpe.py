@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _ALWAYS = 1 << 40
-_WORDS_KEPT = 200_000
-_ARCS_KEPT = 1_000_000
+_WORDS_KEPT = 150_000
+_ARCS_KEPT = 300_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -66,7 +66,9 @@ class TokenAutomaton:
         self.right[ab] = ((ab, _ALWAYS), (b, time), *self.right[b][1:])
 
     def _start(self) -> None:
+        # Words met lately, and those met before them.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.table: dict[tuple[int, int], bool] = {}
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.split_special = regex.compile(f"({names})").split if names else None
@@ -90,45 +92,54 @@ class TokenAutomaton:
         return True
 
     def path(self, word: bytes) -> list[int]:
-        """The token ids of the only path that spells ``word``."""
-        entered = [-1] * (len(word) + 1)
-        table, arcs = self.table, self.arcs
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+        """The token ids of the only path that spells ``word``.
+
+        Longer arcs are tried first. There is one path to each position, so a
+        position from which no arc leads on is never entered again.
+        """
+        arcs, table, longest, size = self.arcs, self.table, self.longest, len(word)
+        path, ends, closed, end = [-1], [0], set(), min(longest, size)
+        while ends[-1] < size:
+            start, state = ends[-1], path[-1]
+            while end > start:
                 token = arcs.get(word[start:end])
-                if token is None:
-                    continue
-                if start:
-                    arc = (entered[start], token)
+                if token is not None and end not in closed:
+                    if not start:
+                        break
+                    arc = state << 20 | token
                     known = table.get(arc)
                     if known is None:
                         if len(table) >= _ARCS_KEPT:
                             table.clear()
-                        known = table[arc] = self.has_arc(*arc)
-                    if not known:
-                        continue
-                entered[end] = token
-                break
-        ids, end = [], len(word)
-        while end:
-            ids.append(entered[end])
-            end -= len(self.labels[entered[end]])
-        return ids[::-1]
+                        known = table[arc] = self.has_arc(state, token)
+                    if known:
+                        break
+                end -= 1
+            if end > start:
+                path.append(token)
+                ends.append(end)
+                end = min(end + longest, size)
+            else:
+                closed.add(start)
+                path.pop()
+                end = ends.pop() - 1
+        return path[1:]
 
     def _word(self, word: str) -> bytes:
+        ids = self.older.get(word) or array("i", self.path(word.encode())).tobytes()
         if len(self.words) >= _WORDS_KEPT:
-            self.words.clear()
-        ids = self.words[word] = array("i", self.path(word.encode())).tobytes()
+            self.words, self.older = {}, self.words
+        self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as packed 32-bit integers."""
-        known, new, out = self.words.get, self._word, []
+        new, out = self._word, []
         for k, part in enumerate(self.split_special(text) if self.split_special else [text]):
             if k % 2:
                 out.append(array("i", [self.special[part]]).tobytes())
             else:
-                out += [known(w) or new(w) for w in self.split_words(part)]
+                out += [self.words.get(w) or new(w) for w in self.split_words(part)]
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
@@ -146,20 +157,23 @@ def read_automaton(path: str) -> TokenAutomaton:
     return TokenAutomaton(vocabulary, merges, special)
 
 
+def _packed(texts: pa.Array, automaton: TokenAutomaton) -> tuple[pa.Array, list[bytes]]:
+    """Token ids of all texts as a list array, and of each text as packed integers."""
+    packed = [automaton.encode(t.as_py() or "") for t in texts]
+    ends = array("i", [0])
+    for ids in packed:
+        ends.append(ends[-1] + len(ids) // 4)
+    offsets = pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)])
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(packed))])
+    return pa.ListArray.from_arrays(offsets, values), packed
+
+
 def encode(text: Column, automaton: TokenAutomaton) -> Column:
     """Token ids of each whole text, as ``array<int>``. A null text has none."""
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        packed = [automaton.encode(t or "") for t in texts.to_pylist()]
-        ends = array("i", [0])
-        for ids in packed:
-            ends.append(ends[-1] + len(ids) // 4)
-        values = pa.py_buffer(b"".join(packed))
-        return pa.ListArray.from_arrays(
-            pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]),
-            pa.Array.from_buffers(pa.int32(), ends[-1], [None, values]),
-        )
+        return _packed(texts, automaton)[0]
 
     return token_ids(text)
 
@@ -177,10 +191,17 @@ def decode(ids: Column, automaton: TokenAutomaton) -> Column:
 def encode_and_decode(
     docs: DataFrame, automaton: TokenAutomaton, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
 ) -> DataFrame:
-    """Add each text's token ids and what they decode to.
+    """Add each text's token ids and what they decode to, in one pass.
 
     Null and empty texts get no ids and an empty decoded text. Columns of
     ``docs`` that are named like the new ones are replaced; repeated rows stay.
     """
-    encoded = docs.withColumn(ids, encode(F.col(text), automaton))
-    return encoded.withColumn(decoded, decode(F.col(ids), automaton))
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        lists, packed = _packed(texts, automaton)
+        spelled = [automaton.decode(memoryview(p).cast("i").tolist()) for p in packed]
+        return pa.StructArray.from_arrays([lists, pa.array(spelled, pa.string())], ["ids", "decoded"])
+
+    found = docs.withColumn("__coded", coded(F.col(text)))
+    return found.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.decoded")}).drop("__coded")
