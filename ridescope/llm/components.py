@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
+LINKS_IN_PART = 250_000
+
+
+def _state(links: DataFrame) -> Row:
+    """Number and checksum of the links, to tell a round that changed nothing."""
+    return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The smallest member of each node's connected group.
 
@@ -18,23 +26,22 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = links.distinct().checkpoint()
-    before = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        links = _hang(both, both, "b > a")
-        links = _hang(links, links, "true").distinct().checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**32)).first()
+    state = _state(links)
+    while state[0]:
+        # Few links need few files, whatever the session's number of partitions.
+        parts = state[0] // LINKS_IN_PART + 1
+        links = _hang(links.union(links.select("b", "a")), "b > a")
+        links = _hang(links.coalesce(parts), "true").distinct().coalesce(parts).checkpoint()
+        before, state = state, _state(links)
         if state == before:
             break
-        before = state
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.union(stars.select("root", "root").distinct())
 
 
-def _hang(links: DataFrame, neighbours: DataFrame, which: str) -> DataFrame:
-    """Link the chosen neighbours of each node, and the node, to the smallest of them."""
-    least = neighbours.groupBy("a").agg(F.min("b").alias("least"))
-    least = least.withColumn("least", F.least("a", "least"))
+def _hang(links: DataFrame, which: str) -> DataFrame:
+    """Link the chosen neighbours of each node, and the node, to the smallest in reach."""
+    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
     moved = links.join(least, "a").where(which).select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select("a", F.col("least").alias("b"))
     return moved.union(own).where("a <> b")
