@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-
 LINKS_IN_PART = 250_000
 
 
@@ -30,8 +29,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while state[0]:
         # Few links need few files, whatever the session's number of partitions.
         parts = state[0] // LINKS_IN_PART + 1
-        links = _hang(links.union(links.select("b", "a")), "b > a")
-        links = _hang(links.coalesce(parts), "true").distinct().coalesce(parts).checkpoint()
+        links = _hang_smaller(_lower(links).coalesce(parts)).distinct().coalesce(parts).checkpoint()
         before, state = state, _state(links)
         if state == before:
             break
@@ -39,9 +37,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("root", "root").distinct())
 
 
-def _hang(links: DataFrame, which: str) -> DataFrame:
-    """Link the chosen neighbours of each node, and the node, to the smallest in reach."""
-    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    moved = links.join(least, "a").where(which).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    own = least.select("a", F.col("least").alias("b"))
-    return moved.union(own).where("a <> b")
+def _lower(links: DataFrame) -> DataFrame:
+    """Move each link from its smaller end to the smallest neighbour of that end.
+
+    A node on which many others hang has no smaller neighbour, so its links only
+    pass through an outer join, which can be split.
+    """
+    least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
+    return links.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b"))
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Hang each node, and its smaller neighbours, on the smallest of these."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least.select("a", F.col("least").alias("b"))).where("a <> b")
