@@ -93,7 +93,6 @@ KEPT_RIDE_COLUMNS = (
     "RideRequestReason",
     "estimatedCost",
     "rideNotes",
-    "driverName",
 )
 
 

@@ -146,23 +146,27 @@ CROSSTAB_KEYS = (
 CROSSTAB_CATEGORIES = ("status", "status_v2", "on_demand")
 
 
-def crosstab(rides: DataFrame, key: str, category: str, categories: list[str] | None = None) -> DataFrame:
-    """Long cross-tab: rides per (key value, category value), 0 for absent pairs.
-
-    Built as ``groupBy(key).pivot(category)`` - one partially aggregated
-    shuffle on the key - then unpivoted back to long form. The pivot values are
-    the categories present (a short status vocabulary) unless given."""
-    rows = rides.select(F.col(key).cast("string").alias("key_value"), F.col(category).cast("string").alias("category"))
-    rows = rows.filter(F.col("key_value").isNotNull() & F.col("category").isNotNull())
-    if categories is None:
-        categories = sorted(r[0] for r in rows.select("category").distinct().collect())
-    if not categories:
-        return rows.select("key_value", "category", F.lit(0).cast("bigint").alias("rides")).limit(0)
-    wide = rows.groupBy("key_value").pivot("category", categories).agg(F.count(F.lit(1)))
-    names = [f"`{c}`" for c in categories]
-    wide = wide.select("key_value", *[F.coalesce(F.col(n), F.lit(0)).alias(c) for n, c in zip(names, categories)])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in categories)
-    return wide.select("key_value", F.expr(f"stack({len(categories)}, {pairs}) as (category, rides)"))
+def crosstab(
+    rides: DataFrame, key: str, category: str, measure: str | None = None, aggregate: str = "count"
+) -> DataFrame:
+    """Long cross-tab over all pairs of a key and a category value present.
+
+    Without a measure, ``rides`` counts each pair's rides, 0 for absent pairs.
+    With one, ``value`` is its count, sum, mean, min or max over the pair's
+    non-null measures. Keys and categories are data, never column names, so
+    any value is told from any other. Rides are aggregated once; the pairs are
+    filled in from the far smaller result."""
+    ways = {"count": F.count, "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
+    value = F.count(F.lit(1)) if measure is None else ways[aggregate](F.col(measure))
+    columns = [F.col(key).cast("string").alias("key_value"), F.col(category).cast("string").alias("category")]
+    found = rides.filter(F.col(key).isNotNull() & F.col(category).isNotNull()).groupBy(*columns)
+    found = found.agg(value.cast("bigint" if measure is None else "double").alias("value")).checkpoint()
+    categories = found.agg(F.collect_set("category").alias("categories")).scalar()
+    pairs = found.select("key_value").distinct().select("key_value", F.explode(categories).alias("category"))
+    filled = pairs.join(found, ["key_value", "category"], "left")
+    if measure is None:
+        return filled.select("key_value", "category", F.coalesce("value", F.lit(0)).alias("rides"))
+    return filled.fillna(0.0, ["value"]) if aggregate == "count" else filled
 
 
 def outcome_shares(tab: DataFrame, selected: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEQ_LEN = 24
@@ -53,15 +53,30 @@ def one_step_forecast(model, windows: DataFrame, seq_len: int = SEQ_LEN) -> Data
     return model.transform(rows).select("start_hour", "actual", "prediction")
 
 
+def _recursion(model, window: str, steps: Column, seq_len: int) -> Column:
+    """Predictions that feed on each other, from a window's inputs.
+
+    The linear model's weights are literals, so the whole recursion is one
+    ``aggregate`` over the input array."""
+    weights = F.array(*[F.lit(float(x)) for x in model.coefficients.toArray()])
+    bias = F.lit(float(model.intercept))
+
+    def step(state, _):
+        inputs = state["inputs"]
+        products = F.zip_with(weights, inputs, lambda a, b: a * b)
+        p = bias + F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+        return F.struct(
+            F.concat(F.slice(inputs, 2, seq_len - 1), F.array(p)).alias("inputs"),
+            F.concat(state["preds"], F.array(p)).alias("preds"),
+        )
+
+    init = F.struct(F.slice(window, 1, seq_len).alias("inputs"), F.array().cast("array<double>").alias("preds"))
+    return F.aggregate(F.sequence(F.lit(1), steps), init, step)["preds"]
+
+
 def recursive_forecast(model, test: DataFrame, block: int = SEQ_LEN, seq_len: int = SEQ_LEN) -> DataFrame:
     """Feed each prediction back as the newest input, without renormalizing,
-    for ``block`` steps from every ``block``-th test window (full blocks only).
-
-    The linear model's weights are literals, so each block's whole recursion
-    is one ``aggregate`` over its input array."""
-    weights = [float(x) for x in model.coefficients.toArray()]
-    bias = float(model.intercept)
-    wv = F.array(*[F.lit(x) for x in weights])
+    for ``block`` steps from every ``block``-th test window (full blocks only)."""
     pos = F.row_number().over(Window.orderBy("start_hour")) - 1
     numbered = test.select("start_hour", "window", pos.alias("pos"))
     n = numbered.agg(F.count(F.lit(1))).scalar()
@@ -71,18 +86,21 @@ def recursive_forecast(model, test: DataFrame, block: int = SEQ_LEN, seq_len: in
         F.col("window")[seq_len].alias("actual"),
     )
     starts = numbered.filter((F.col("pos") % block == 0) & (F.col("pos") + block <= n))
-
-    def step(state, _):
-        inputs = state["inputs"]
-        p = F.lit(bias) + F.aggregate(F.zip_with(wv, inputs, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-        return F.struct(
-            F.concat(F.slice(inputs, 2, seq_len - 1), F.array(p)).alias("inputs"),
-            F.concat(state["preds"], F.array(p)).alias("preds"),
-        )
-
-    init = F.struct(F.slice("window", 1, seq_len).alias("inputs"), F.array().cast("array<double>").alias("preds"))
-    run = F.aggregate(F.sequence(F.lit(1), F.lit(block)), init, step)["preds"]
     preds = starts.select(
-        (F.floor(F.col("pos") / block)).cast("int").alias("block"), F.posexplode(run).alias("i", "prediction")
+        (F.floor(F.col("pos") / block)).cast("int").alias("block"),
+        F.posexplode(_recursion(model, "window", F.lit(block), seq_len)).alias("i", "prediction"),
     ).select("block", (F.col("i") + 1).cast("int").alias("step"), "prediction")
     return preds.join(actuals, ["block", "step"], "inner").select("block", "step", "prediction", "actual")
+
+
+def full_recursive_forecast(model, test: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
+    """One recursion from the first test window alone, a step for each window.
+
+    The series has one row for each hour of the calendar, so one row holds it."""
+    step = F.row_number().over(Window.orderBy("start_hour"))
+    numbered = test.select(step.alias("step"), "start_hour", "window").checkpoint()
+    steps = numbered.count()
+    run = F.posexplode(_recursion(model, "window", F.lit(steps), seq_len)).alias("i", "prediction")
+    preds = numbered.filter("step = 1").select(run).select((F.col("i") + 1).cast("int").alias("step"), "prediction")
+    actual = F.col("window")[seq_len].alias("actual")
+    return preds.join(numbered, "step").select("step", "start_hour", "prediction", actual)

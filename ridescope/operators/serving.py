@@ -64,8 +64,3 @@ def recent_forecast(demand_preds: DataFrame, hours: int = 48, shown: int = 24) -
     with_pos = recent.select("pickup_hour", "prediction", "outcome", newest_first.alias("_pos"))
     visible = F.when(F.col("_pos") > hours - shown, F.col("outcome"))
     return with_pos.select("pickup_hour", "prediction", visible.cast("bigint").alias("outcome")).orderBy("pickup_hour")
-
-
-def rounded_score(score, places: int = 3):
-    """A probability as stored for serving (half to even)."""
-    return round_half_even(score, places)

@@ -16,6 +16,7 @@ from ridescope.operators import splits as sp
 from ridescope.operators.lifecycle import is_live
 from ridescope.plans.rides import clean_ride_table
 from ridescope.plans.sql_common import with_rides
+from ridescope.sources.tables import written
 
 # Last training hour of the demand forecast.
 DEMAND_CUTOFF = "2024-05-09 23:00:00"
@@ -88,7 +89,7 @@ FEATURE_SELECT = ", ".join(ft.FEATURE_COLUMNS)
 
 def cancel_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation features and label per live ride after the first two weeks."""
-    return ft.cancel_feature_table(clean_ride_table(spark, data_dir))
+    return written(ft.cancel_feature_table(clean_ride_table(spark, data_dir)), "cancel-features")
 
 
 CANCEL_FEATURE_TABLE_SQL = with_rides(_FEATURES_CTE + f"\nSELECT {FEATURE_SELECT} FROM features")
@@ -96,7 +97,7 @@ CANCEL_FEATURE_TABLE_SQL = with_rides(_FEATURES_CTE + f"\nSELECT {FEATURE_SELECT
 
 def hourly_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand modelling table (lag 24 hours, 336 warm-up rows dropped)."""
-    return dm.hourly_demand(clean_ride_table(spark, data_dir))
+    return written(dm.hourly_demand(clean_ride_table(spark, data_dir)), "hourly-demand")
 
 
 def _demand_cte(grain: str, lag: int) -> str:
@@ -147,7 +148,7 @@ HOURLY_DEMAND_TABLE_SQL = with_rides(
 
 def daily_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand modelling table (lag 7 days, 8 warm-up rows dropped)."""
-    return dm.daily_demand(clean_ride_table(spark, data_dir))
+    return written(dm.daily_demand(clean_ride_table(spark, data_dir)), "daily-demand")
 
 
 DAILY_DEMAND_TABLE_SQL = with_rides(

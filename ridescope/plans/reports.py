@@ -146,6 +146,33 @@ GROUP BY 1, 2
 )
 
 
+def measure_crosstab(
+    spark: SparkSession,
+    data_dir: str,
+    key: str = "vehicleCompanyName",
+    category: str = "status_v2",
+    measure: str = "estimatedCost",
+    aggregate: str = "mean",
+) -> DataFrame:
+    """An aggregate of any measure by a grouping key against a category, long form."""
+    return ops.crosstab(clean_ride_table(spark, data_dir), key, category, measure, aggregate)
+
+
+MEASURE_CROSSTAB_SQL = with_rides(
+    """
+, pairs AS (
+  SELECT vehicleCompanyName AS key_value, status_v2 AS category, estimatedCost
+  FROM clean WHERE vehicleCompanyName IS NOT NULL AND status_v2 IS NOT NULL
+)
+SELECT k.key_value, c.category, avg(p.estimatedCost) AS value
+FROM (SELECT DISTINCT key_value FROM pairs) k
+CROSS JOIN (SELECT DISTINCT category FROM pairs) c
+LEFT JOIN pairs p ON p.key_value = k.key_value AND p.category = c.category
+GROUP BY 1, 2
+"""
+)
+
+
 def outcome_shares(spark: SparkSession, data_dir: str, key: str = "vehicleCompanyName") -> DataFrame:
     """Share of each selected status within each key's selected total."""
     tab = ops.crosstab(clean_ride_table(spark, data_dir), key, "status")

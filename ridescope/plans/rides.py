@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from ridescope.functions.geo import CITY_CENTRE, haversine_miles
 from ridescope.functions.geo import extract_zip as zip_of
-
 from ridescope.operators.lifecycle import CLEAN_COLUMNS
 from ridescope.operators.lifecycle import clean_rides as build_clean_rides
 from ridescope.plans.sql_common import BAD_EVENT_SQL, with_rides
-from ridescope.session import ensure_utc
+from ridescope.session import ensure_utc, new_run_folder
 from ridescope.sources.extracts import INGESTED_COLUMNS
 from ridescope.sources.extracts import ingest_ride_extracts as ingest
-from ridescope.sources.extracts import read_extract_tables
-from ridescope.sources.extracts import validate_extract_rows as validate
+from ridescope.sources.extracts import quarantine_lines, read_extract_tables
+from ridescope.sources.tables import read_partitioned, write_partitioned, written
 
 
 def typed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +34,20 @@ def clean_ride_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ride_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both layouts stacked by name, times typed, latest version per ride."""
-    return typed_rides(spark, data_dir)
+    """Both layouts stacked by name, times typed, latest version per ride.
+
+    The table is written to the shared folder; the result reads it."""
+    return written(typed_rides(spark, data_dir), "typed-rides")
 
 
 INGEST_RIDE_EXTRACTS_SQL = with_rides(f"SELECT {', '.join(INGESTED_COLUMNS)} FROM latest")
 
 
 def clean_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rides: test and out-of-study rides dropped, derived columns added."""
-    return clean_ride_table(spark, data_dir).select(*CLEAN_COLUMNS)
+    """Clean rides: test and out-of-study rides dropped, derived columns added.
+
+    The table is written by pickup day to the shared folder; the result reads it."""
+    return written(clean_ride_table(spark, data_dir).select(*CLEAN_COLUMNS), "clean-rides", "pickup_day")
 
 
 CLEAN_RIDES_SQL = with_rides(f"SELECT {', '.join(CLEAN_COLUMNS)} FROM clean")
@@ -100,9 +103,13 @@ FROM latest
 
 
 def validate_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable event times per export file and event, over every line."""
+    """Unreadable event times per export file and event, over every line.
+
+    The bad lines are put into quarantine, a table in the shared folder with
+    file, ride, event and reason; the result counts them."""
     ensure_utc(spark)
-    return validate(read_extract_tables(spark, data_dir))
+    bad = written(quarantine_lines(read_extract_tables(spark, data_dir)), "bad-lines")
+    return bad.groupBy("extract_file", "event").agg(F.count("*").alias("bad_lines"))
 
 
 VALIDATE_EXTRACT_ROWS_SQL = with_rides(
@@ -119,9 +126,6 @@ STAGE_DAY = "2024-05-31"
 def stage_table(spark: SparkSession, data_dir: str, day: str = STAGE_DAY) -> DataFrame:
     """Write the clean ride table partitioned by pickup day into a fresh folder
     under the shared folder, and read one day back (partition-pruned)."""
-    from ridescope.session import new_run_folder
-    from ridescope.sources.tables import read_partitioned, write_partitioned
-
     path = new_run_folder(spark, "clean-rides")
     write_partitioned(clean_ride_table(spark, data_dir), path)
     return read_partitioned(spark, path, day).select("rideId", "pickup_day", "status_v2")

@@ -55,6 +55,12 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return sq.recursive_forecast(model, test)
 
 
+def full_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole test period forecast from its first window alone."""
+    model, test = _split_normalized(spark, data_dir)
+    return sq.full_recursive_forecast(model, test)
+
+
 _WINDOWS_CTE = (
     HOURLY_DEMAND_SQL_CTE
     + """,

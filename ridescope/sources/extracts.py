@@ -46,20 +46,6 @@ RIDE_NUMBER_COLUMNS = (
 )
 
 # Personal and fee columns that never leave ingestion.
-PRIVATE_COLUMNS = (
-    "patientFirstName",
-    "patientLastName",
-    "patientPhoneNumber",
-    "hospitalPhoneNumber",
-    "vehiclePlateNumber",
-    "platformFee",
-    "creditCardFee",
-    "passengerCost",
-    "careCost",
-    "partnerRideId",
-    "partnerReferenceCode",
-    "ExtraTime",
-)
 
 # A driver name the dispatch system writes when no driver is assigned.
 MISSING_DRIVER = "nan nan"
@@ -117,40 +103,31 @@ def read_extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_layouts(current, legacy)
 
 
+NUMBER_COLUMNS = ("fromLatitude", "fromLongitude", "toLatitude", "toLogitude", "estimatedCost")
+
+
 def read_extract_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Headed CSV exports, one folder per layout, read as text and stacked.
-
-    Every column is read as a string so odd values survive to be judged by the
-    typed reader; ``extract_file`` is taken from the file name, as written by
-    the dispatch system."""
-    frames = []
-    for folder in folders:
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(folder)
-        )
-        names = raw.columns
-        typed = raw.select(
-            *[
-                F.col(c).cast("bigint").alias(c)
-                if c == "rideId"
-                else (
-                    F.col(c).cast("double").alias(c)
-                    if c in ("fromLatitude", "fromLongitude", "toLatitude", "toLogitude", "estimatedCost")
-                    else F.col(c)
-                )
-                for c in names
-                if c != "extract_file"
-            ],
-            F.regexp_extract(F.input_file_name(), r"([^/]*/?[^/]+\.csv)$", 1).alias("extract_file")
-            if "extract_file" not in names
-            else F.col("extract_file"),
-        )
-        frames.append(typed)
-    return stack_layouts(*frames)
+    """Headed CSV exports of any layout, stacked by column name.
+
+    Files are grouped by their header line, so that folders may mix layouts and
+    column orders. Every column is read as text; an unreadable number becomes
+    NULL and odd dates survive to be judged by the typed reader.
+    ``extract_file`` is the file's own name where the export lacks it."""
+    lines = spark.read.text(folders).select("value", F.col("_metadata.file_path").alias("path"))
+    is_header = F.col("value").contains("rideId") & F.col("value").contains("pickupDate")
+    headers: dict[str, list[str]] = {}
+    for row in lines.filter(is_header).groupBy("path").agg(F.min("value").alias("header")).collect():
+        headers.setdefault(row["header"], []).append(row["path"])
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"'}
+    return stack_layouts(*(_typed_csv(spark.read.options(**options).csv(paths)) for paths in headers.values()))
+
+
+def _typed_csv(raw: DataFrame) -> DataFrame:
+    kinds = {"rideId": "bigint"} | dict.fromkeys(NUMBER_COLUMNS, "double")
+    columns = {c: F.col(c).try_cast(kind) for c, kind in kinds.items() if c in raw.columns}
+    if "extract_file" not in raw.columns:
+        columns["extract_file"] = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    return raw.withColumns(columns)
 
 
 def _not_nan(c: Column) -> Column:
@@ -201,11 +178,6 @@ def ingest_ride_extracts(stacked: DataFrame) -> DataFrame:
     return latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS)
 
 
-def ingest_with_file_date(stacked: DataFrame) -> DataFrame:
-    """As ``ingest_ride_extracts`` but keeping ``file_date`` for merges."""
-    return latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date")
-
-
 def validate_extract_rows(stacked: DataFrame) -> DataFrame:
     """Count unreadable event times per (extract_file, event).
 

@@ -18,15 +18,12 @@ the same rows, so it changes nothing. A stream wraps the same merge in
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope.operators.lifecycle import clean_rides
-from ridescope.sources.extracts import INGESTED_COLUMNS, latest_versions, stack_layouts, type_versions
-from ridescope.sources.tables import overwrite_days, replace_table
+from ridescope.sources.extracts import INGESTED_COLUMNS, latest_versions, type_versions
+from ridescope.sources.tables import clear_days, open_table, overwrite_days, replace_table, table_name
 
 # Buckets of the version table; a batch rewrites only the buckets it touches.
 RIDE_BUCKETS = 64
@@ -38,20 +35,22 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("rideId"), F.lit(RIDE_BUCKETS)).cast("int")
 
 
-def _stamps(values) -> list[str]:
-    return [v.isoformat() if isinstance(v, dt.date) else str(v) for v in values]
-
-
 class RideStore:
-    """Version and clean-ride tables under ``folder`` (catalog tables named
-    with a per-store suffix)."""
+    """Version and clean-ride tables under ``folder``.
+
+    A store that was built before, by this or another process, is opened again
+    by its folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        suffix = uuid.uuid4().hex[:8]
-        self.versions_table = f"ride_versions_{suffix}"
-        self.clean_table = f"clean_rides_{suffix}"
+        self.versions_table = table_name("ride_versions", folder)
+        self.clean_table = table_name("clean_rides", folder)
+
+    def open(self) -> None:
+        """Make the tables of an existing store known to this process."""
+        open_table(self.spark, self.versions_table, f"{self.folder}/versions")
+        open_table(self.spark, self.clean_table, f"{self.folder}/clean")
 
     # -- setup ---------------------------------------------------------------------
 
@@ -65,7 +64,11 @@ class RideStore:
     # -- merge -----------------------------------------------------------------------
 
     def apply(self, stacked: DataFrame) -> None:
-        """Merge a batch of extract lines (any layout already stacked by name)."""
+        """Merge a batch of extract lines (any layout already stacked by name).
+
+        The clean table is written first and the version table last. A batch
+        that stopped in between is replayed with the old versions, which still
+        know the day from which each ride has to go."""
         spark = self.spark
         incoming = latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date")
         incoming = incoming.withColumn(BUCKET, _bucket()).checkpoint()
@@ -78,21 +81,22 @@ class RideStore:
         old_days = stored.join(ids, "rideId", "left_semi").select(F.to_date("pickup_datetime").alias(DAY))
         winners = merged.join(ids, "rideId", "left_semi")
         new_clean = clean_rides(winners.drop(BUCKET, "file_date")).checkpoint()
-        days = _stamps(
-            r[0]
-            for r in old_days.unionByName(new_clean.select(DAY)).filter(F.col(DAY).isNotNull()).distinct().collect()
-        )
-        overwrite_days(merged, self.versions_table)
-        if not days:
-            return
-        day_values = [F.lit(d).cast("date") for d in days]
-        kept = spark.table(self.clean_table).filter(F.col(DAY).isin(*day_values)).join(ids, "rideId", "left_anti")
+        touched = old_days.unionByName(new_clean.select(DAY)).filter(F.col(DAY).isNotNull()).distinct()
+        days = {r[0] for r in touched.collect()}
+        if days:
+            self._rewrite_days(days, ids, new_clean)
+        self._write_versions(merged)
+
+    def _rewrite_days(self, days: set, ids: DataFrame, new_clean: DataFrame) -> None:
+        stored = self.spark.table(self.clean_table).filter(F.col(DAY).isin(*map(F.lit, days)))
+        kept = stored.join(ids, "rideId", "left_anti")
         rewritten = kept.unionByName(new_clean.select(*kept.columns)).checkpoint()
-        present = {str(r[0]) for r in rewritten.select(DAY).distinct().collect()}
+        present = {r[0] for r in rewritten.select(DAY).distinct().collect()}
         overwrite_days(rewritten, self.clean_table)
-        for d in days:
-            if d not in present:
-                spark.sql(f"ALTER TABLE {self.clean_table} DROP IF EXISTS PARTITION ({DAY} = DATE '{d}')")
+        clear_days(self.spark, self.clean_table, days - present)
+
+    def _write_versions(self, merged: DataFrame) -> None:
+        overwrite_days(merged, self.versions_table)
 
     def clean(self) -> DataFrame:
         return self.spark.table(self.clean_table)
@@ -133,8 +137,3 @@ def stream_extracts(
 
 class _Stop(Exception):
     """Raised inside a batch to end a run early (used to exercise restarts)."""
-
-
-def stacked_schema(spark: SparkSession, *layouts: DataFrame):
-    """Schema of extract lines stacked by name (the stream's file layout)."""
-    return stack_layouts(*layouts).schema

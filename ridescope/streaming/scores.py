@@ -56,6 +56,14 @@ def score_feed_stream(
     return query
 
 
+def score_from_day(spark: SparkSession, feed_path: str, target_table: str, score_day_rows, from_day: str) -> None:
+    """Score the feed's days from ``from_day`` on once more, after a rewind.
+
+    The stream's cursor stays where it is; its later days go on from there."""
+    rows = spark.read.parquet(feed_path).filter(F.col(DAY) >= F.lit(from_day).cast("date"))
+    overwrite_days(score_day_rows(rows), target_table)
+
+
 def ride_day_scorer(scorer: Scorer):
     """Feed rows to ride prediction rows."""
     from ridescope.operators.scoring import score_rides

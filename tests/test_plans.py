@@ -38,7 +38,7 @@ def test_private_columns_never_scanned(spark, sf001):
 
 
 def test_latest_version_limits_before_shuffle(spark, sf001):
-    plan = _plan(rides.ingest_ride_extracts(spark, sf001))
+    plan = _plan(rides.typed_rides(spark, sf001))
     assert "WindowGroupLimit" in plan
 
 
