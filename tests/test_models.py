@@ -141,3 +141,40 @@ def test_adaboost_regressor_fits_steps(spark):
     assert all(b > 0 for b in model.log_betas)
     preds = {r.k: r.prediction for r in model.transform(train).collect()}
     assert all(abs(preds[float(i)] - (10.0 if i < 20 else 30.0)) < 1e-6 for i in range(40))
+
+
+def test_neighbours_match_a_full_search(spark):
+    """Several blocks of parents: each synthetic row lies towards one of the k nearest."""
+    import numpy as np
+
+    from ridescope.operators.sampling import smote
+
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(700, 3)).round(4)
+    rows = [(i, 1, *map(float, p)) for i, p in enumerate(points)] + [(1000 + i, 0, 0.0, 0.0, 0.0) for i in range(1500)]
+    table = spark.createDataFrame(rows, "rideId bigint, y int, a double, b double, c double")
+    new = smote(table, ["a", "b", "c"], k=4, block_size=100).toPandas()
+    assert len(new) == 800 and sorted(new["synthetic_id"]) == list(range(800))
+    gaps = ((points[:, None] - points[None]) ** 2).sum(-1)
+    np.fill_diagonal(gaps, np.inf)
+    near = np.argsort(gaps, axis=1)[:, :4]
+    low, high = np.minimum(points[:, None], points[near]), np.maximum(points[:, None], points[near])
+    for row in new[["a", "b", "c"]].to_numpy()[::20]:
+        assert ((low - 1e-9 <= row) & (row <= high + 1e-9)).all(-1).any()
+
+
+def test_repeated_notes_weigh_like_single_ones(spark):
+    from ridescope.operators.topics import fit_nmf
+
+    rows = [(d, f"t{t}", 1.0 + t % 2) for d in range(12) for t in range(d % 3 * 2, d % 3 * 2 + 3)]
+    model = fit_nmf(spark.createDataFrame(rows, "rideId bigint, term string, weight double"), rank=3, max_iter=20, tol=0.0)
+    topics = {r.rideId: r.v for r in model.doc_topics.collect()}
+    assert len(topics) == 12 and topics[0] == pytest.approx(topics[9])
+    terms = {r.term: r.v for r in model.term_topics.collect()}
+    given = {(d, t): x for d, t, x in rows}
+    error = sum(
+        (given.get((d, t), 0.0) - sum(p * q for p, q in zip(topics[d], terms[t]))) ** 2
+        for d in topics
+        for t in terms
+    )
+    assert error**0.5 == pytest.approx(model.errors[-1], abs=1e-5)
