@@ -43,8 +43,11 @@ FEATURE_COLUMNS = ("rideId",) + NUMERIC_FEATURES + ("rideNotes", "y")
 HISTORY_COLUMNS = ("Completed_Count", "CancelledDayOfPct", "CancelledHourOfPct")
 
 
-def rider_history(live: DataFrame, rider: str = "patientMedicalId") -> DataFrame:
-    """Per live ride: the rider's completed count and late-cancellation shares
+HISTORY_COLUMNS = ("Completed_Count", "CancelledDayOfPct", "CancelledHourOfPct")
+
+
+def with_history(live: DataFrame, rider: str = "patientMedicalId") -> DataFrame:
+    """Live rides with the rider's completed count and late-cancellation shares
     over live rides on strictly earlier days; 0 without history.
 
     Rides without a rider get 0 and are never pooled together."""
@@ -64,28 +67,51 @@ def rider_history(live: DataFrame, rider: str = "patientMedicalId") -> DataFrame
         F.sum("day_of").over(earlier).alias("prev_day_of"),
         F.sum("hour_of").over(earlier).alias("prev_hour_of"),
     )
-    joined = live.select("rideId", rider, "pickup_day").join(prior, [rider, "pickup_day"], "left")
     n = F.col("prev_n")
-    return joined.select(
-        "rideId",
+    return live.join(prior, [rider, "pickup_day"], "left").select(
+        *live.columns,
         F.coalesce(F.col("prev_done"), F.lit(0)).cast("bigint").alias("Completed_Count"),
         F.coalesce(F.col("prev_day_of") / n, F.lit(0.0)).alias("CancelledDayOfPct"),
         F.coalesce(F.col("prev_hour_of") / n, F.lit(0.0)).alias("CancelledHourOfPct"),
     )
 
 
+def rider_history(live: DataFrame, rider: str = "patientMedicalId") -> DataFrame:
+    """The history columns alone, per live ride."""
+    return with_history(live, rider).select("rideId", *HISTORY_COLUMNS)
+
+
 def _flag(cond) -> F.Column:
     return F.when(cond, 1).otherwise(0).cast("int")
 
 
-def cancel_feature_table(clean: DataFrame, start: dt.date = FEATURE_START) -> DataFrame:
-    """One row of model features and label per live ride after ``start``.
+# What the features need of a clean ride.
+SOURCE_COLUMNS = (
+    "rideId",
+    "patientMedicalId",
+    "pickup_day",
+    "status_v2",
+    "time_of_day",
+    "create_hours_cat",
+    "requestedVehicleType",
+    "on_demand",
+    "weekend",
+    "estimatedCost",
+    "center_city_distance",
+    "to_from_distance",
+    "rideNotes",
+)
+
+
+def cancel_features_with_day(clean: DataFrame, start: dt.date = FEATURE_START) -> DataFrame:
+    """One row of model features and label per live ride after ``start``, with
+    its ``pickup_day``.
 
     History is computed over all live rides first, then the early weeks are
-    cut, so the first kept rides already carry their history."""
-    live = clean.filter(is_live())
-    history = rider_history(live)
-    rides = live.join(history, "rideId", "inner").filter(F.col("pickup_day") > F.lit(start.isoformat()).cast("date"))
+    cut, so the first kept rides already carry their history. The live rides
+    are checkpointed, so that the extracts are read once."""
+    live = clean.filter(is_live()).select(*SOURCE_COLUMNS).checkpoint()
+    rides = with_history(live).filter(F.col("pickup_day") > F.lit(start.isoformat()).cast("date"))
     tod = [_flag(F.col("time_of_day") == label).alias(label) for _, _, label in TIME_OF_DAY_BANDS]
     return rides.select(
         "rideId",
@@ -103,10 +129,10 @@ def cancel_feature_table(clean: DataFrame, start: dt.date = FEATURE_START) -> Da
         "to_from_distance",
         F.coalesce(F.col("rideNotes"), F.lit("")).alias("rideNotes"),
         _flag(is_late()).alias("y"),
+        "pickup_day",
     )
 
 
-def cancel_features_with_day(clean: DataFrame, start: dt.date = FEATURE_START) -> DataFrame:
-    """The feature table plus ``pickup_day`` (for day-at-a-time scoring)."""
-    feats = cancel_feature_table(clean, start)
-    return feats.join(clean.select("rideId", "pickup_day"), "rideId", "inner")
+def cancel_feature_table(clean: DataFrame, start: dt.date = FEATURE_START) -> DataFrame:
+    """The feature table as the models take it, without ``pickup_day``."""
+    return cancel_features_with_day(clean, start).drop("pickup_day")

@@ -178,3 +178,41 @@ def test_repeated_notes_weigh_like_single_ones(spark):
         for t in terms
     )
     assert error**0.5 == pytest.approx(model.errors[-1], abs=1e-5)
+
+
+def test_cancel_model_scores_held_out_rides_alike_after_loading(spark, sf01):
+    """One note score feeds the model, which separates late cancellations."""
+    from pyspark.ml import PipelineModel
+
+    from ridescope.operators.cancel_model import cancel_probabilities, fit_cancel_model
+    from ridescope.operators.evaluation import auc_score
+    from ridescope.operators.features import NUMERIC_FEATURES
+    from ridescope.operators.text import english_stop_words
+    from ridescope.plans.cancel import split_features
+    from ridescope.session import new_run_folder
+
+    rows = split_features(spark, sf01)
+    model = fit_cancel_model(rows.filter("split = 'train'"), english_stop_words(spark), trees=40)
+    test = rows.filter("split = 'test'").checkpoint()
+    scored = cancel_probabilities(model, test).checkpoint()
+    assert auc_score(scored) >= 0.60
+    assert model.stages[-1].numFeatures == len(NUMERIC_FEATURES) + 1
+    path = new_run_folder(spark, "model")
+    model.write().save(path)
+    again = cancel_probabilities(PipelineModel.load(path), test)
+    assert again.exceptAll(scored).count() == 0
+
+
+def test_least_squares_matches_numpy(spark):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from ridescope.operators.models import least_squares
+
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(80, 2))
+    y = 3 + x @ [2.0, -1.0] + draw.normal(scale=0.1, size=80)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "Completed"])
+    model = least_squares().setLabelCol("Completed").setFeaturesCol("features").fit(rows)
+    want = np.linalg.lstsq(np.c_[x, np.ones(80)], y, rcond=None)[0]
+    assert [*model.coefficients, model.intercept] == pytest.approx(list(want), abs=1e-6)
