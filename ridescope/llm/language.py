@@ -8,19 +8,19 @@ The reported set of languages is the one with the best penalised likelihood.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Trigrams are counted in so many hash buckets.
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-_letter = re.compile(r"[^\W\d_]").search
+_letter = regex.compile(r"\p{L}").search
 
 
 def trigrams(text: str) -> np.ndarray:

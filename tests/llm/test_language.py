@@ -24,3 +24,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert got[1] == got[2] == got[3] == "und" and got[4] == got[5] == "en"
     untaught = identify_languages(docs, fit_languages(no_docs))
     assert untaught.where("lang_pred = 'und' and score = 0").count() == docs.count()
+
+
+def test_numerals_and_marks_are_no_letters(odd_docs):
+    model = fit_languages(odd_docs)
+    assert {model.identify(text)[0] for text in ("x² + 1", "é", "語")} == {"en"}
+    assert {model.identify(text)[0] for text in ("½ ² Ⅷ ③", "_ 12 \u0301")} == {"und"}
