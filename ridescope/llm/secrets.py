@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -102,13 +104,19 @@ def randomness(token: str, encoding: str) -> float:
 
 
 def random_candidates(text: str, taken: list[Span]) -> list[tuple[int, int, str, float]]:
-    """Start, end, encoding and randomness of encoded tokens outside ``taken``."""
+    """Start, end, encoding and randomness of encoded tokens outside ``taken``.
+
+    ``taken`` is sorted by start. A token meets one of the spans that start before
+    its end if the furthest end among these lies behind its start.
+    """
+    starts = [s.start for s in taken]
+    furthest = list(accumulate((s.end for s in taken), max, initial=0))
     found = []
     for match in _token(text):
         start, end = match.span()
         token = match[0].rstrip("=")
         encoding = encoding_of(token)
-        if encoding and not any(s.start < end and start < s.end for s in taken):
+        if encoding and furthest[bisect_left(starts, end)] <= start:
             found.append((start, end, encoding, randomness(token, encoding)))
     return found
 

@@ -1,7 +1,7 @@
 import random
 import string
 
-from ridescope.llm.secrets import base_spans, encoding_of, find_secrets, least_randomness, randomness
+from ridescope.llm.secrets import base_spans, encoding_of, find_secrets, least_randomness, random_candidates, randomness
 from tests.llm.conftest import DOCS
 
 
@@ -19,6 +19,14 @@ def test_patterns():
     assert base_spans("password: token = abcdefgh") == []
 
 
+def test_tokens_inside_known_secrets_are_left_out():
+    """The credentials are made up for the test."""
+    token = "aB3" * 8
+    text = f"{token} secret={token} {token} password: x{token}/{'0af' * 8} {token}"
+    found = [text[start:end] for start, end, *_ in random_candidates(text, base_spans(text))]
+    assert found == [token] * 3
+
+
 def test_random_tokens_are_found_and_ids_are_not(spark):
     """The tokens are drawn for the test; the others count up or repeat."""
     draw = random.Random(9)
