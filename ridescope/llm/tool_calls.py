@@ -1,4 +1,4 @@
-"""Format tool use in chats: calls joined with results, ordered, checked, as canonical JSON."""
+"""Format chats with tool use: every message in order, calls joined with results and checked, as canonical JSON."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CALL = ("conv_id", "call_id")
+# Of messages with one identifier, the least by these columns counts.
+CALL_ORDER = ("turn", "tool", "arguments", "parent_id", "text")
+RESULT_ORDER = ("turn", "text")
+IS_CALL = "coalesce(role = 'assistant' and tool is not null, false)"
+IS_RESULT = "coalesce(role = 'tool', false)"
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -63,6 +68,11 @@ def argument_errors(arguments: Column, schema: Column) -> Column:
     return F.array_sort(F.concat(say("missing", missing), say("unknown", unknown), say("mistyped", mistyped)))
 
 
+def argument_value(arguments: Column) -> Column:
+    """Arguments as parsed JSON; text that is no JSON stays whole, as a string."""
+    return F.coalesce(F.try_parse_json(arguments), arguments.cast("variant"))
+
+
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row for each tool call, linked with its result and ready for training.
 
@@ -77,17 +87,15 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     puts each call behind those that it builds on. ``errors`` is empty for a
     valid call; it names a missing result, an unknown tool, a circle of calls,
     arguments that are no JSON object, and arguments that break the schema.
-    ``json`` has sorted keys and no spaces; a missing result is left out.
-    Repeated calls or results with one identifier count once, the earliest
-    turn's. Other messages, results without a call and other columns are left
-    out.
+    ``json`` has sorted keys and no spaces; a missing result is left out, and
+    what the message says beside the call is its ``content``. Repeated calls or
+    results with one identifier count once, the earliest turn's. Only calls are
+    returned; ``format_chats`` returns all messages.
     """
     of_call = messages.where("conv_id is not null and call_id is not null")
-    calls = of_call.where("role = 'assistant' and tool is not null").groupBy(*CALL).agg(
-        F.min(F.struct("turn", "tool", "arguments", "parent_id")).alias("call")
-    )
+    calls = of_call.where(IS_CALL).groupBy(*CALL).agg(F.min(F.struct(*CALL_ORDER)).alias("call"))
     calls = calls.select(*CALL, "call.*").checkpoint()
-    results = of_call.where("role = 'tool'").groupBy(*CALL).agg(F.min(F.struct("turn", "text")).alias("result"))
+    results = of_call.where(IS_RESULT).groupBy(*CALL).agg(F.min(F.struct(*RESULT_ORDER)).alias("result"))
     parameters = F.struct("parameter", F.struct("type", F.coalesce("required", F.lit(False)).alias("required")))
     known = schemas.where("tool is not null and parameter is not null")
     known = known.groupBy("tool", "parameter").agg(F.min("type").alias("type"), F.max("required").alias("required"))
@@ -105,9 +113,66 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     ]
     errors = F.concat(*(F.coalesce(p, F.array().cast("array<string>")) for p in parts))
     call = F.struct(
-        F.col("parsed").alias("arguments"),
+        argument_value(F.col("arguments")).alias("arguments"),
+        F.col("text").alias("content"),
         F.col("call_id").alias("id"),
         F.col("tool").alias("name"),
         F.col("result.text").alias("result"),
     )
     return linked.select(*CALL, "turn", "depth", "tool", errors.alias("errors"), F.to_json(call).alias("json"))
+
+
+def unlinked_tool_messages(messages: DataFrame) -> DataFrame:
+    """Calls and results that ``link_tool_calls`` has no place for, with the reason in ``errors``."""
+    tooled = messages.where(f"({IS_CALL} or {IS_RESULT}) and conv_id is not null and call_id is not null")
+    first = tooled.groupBy(*CALL).agg(
+        F.min(F.when(F.expr(IS_CALL), F.struct(*CALL_ORDER))).alias("call"),
+        F.min(F.when(F.expr(IS_RESULT), F.struct(*RESULT_ORDER))).alias("result"),
+    )
+    counted = tooled.groupBy(*messages.columns).agg(F.count("*").alias("copies")).join(first, list(CALL))
+    is_first = F.when(F.expr(IS_CALL), F.struct(*CALL_ORDER).eqNullSafe(F.col("call"))).otherwise(
+        F.col("call").isNotNull() & F.struct(*RESULT_ORDER).eqNullSafe(F.col("result"))
+    )
+    reason = F.when(F.expr(IS_CALL), "repeated call").when(F.col("call").isNull(), "no call").otherwise("repeated result")
+    left = F.array_repeat(reason, (F.col("copies") - is_first.cast("int")).cast("int"))
+    spare = counted.select(*messages.columns, F.explode(left).alias("reason"))
+    return spare.select(*messages.columns, F.array("reason").alias("errors"))
+
+
+def format_chats(messages: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Every message of every conversation, in order, ready for training.
+
+    Takes the tables of ``link_tool_calls``. Returns ``conv_id``, ``turn``,
+    ``role``, ``call_id``, ``depth``, ``tool``, ``errors`` and ``json``, sorted
+    by conversation and turn; within a turn, spoken messages come first, then
+    calls by ``depth``, then results.
+
+    A call stands at its own turn and holds its result, which gets no row of its
+    own. All other messages have a row each, with their whole text as
+    ``content``. ``errors`` also names results without a call, repeated calls
+    and results, and messages without a conversation or, for calls and results,
+    without an identifier. Repeated spoken messages stay.
+    """
+    messages = messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "parent_id")
+    is_tooled = F.expr(f"{IS_CALL} or {IS_RESULT}")
+    lacks = F.array_compact(
+        F.array(
+            F.when(F.col("conv_id").isNull(), "no conversation"),
+            F.when(is_tooled & F.col("call_id").isNull(), "no identifier"),
+        )
+    )
+    plain = messages.withColumn("errors", lacks).where(~is_tooled | (F.size("errors") > 0))
+    said = F.struct(
+        argument_value(F.col("arguments")).alias("arguments"),
+        F.col("text").alias("content"),
+        F.col("call_id").alias("id"),
+        F.col("tool").alias("name"),
+        "role",
+    )
+    columns = ["conv_id", "turn", "role", "call_id", "depth", "tool", "errors", "json"]
+    others = plain.unionByName(unlinked_tool_messages(messages))
+    others = others.withColumns({"json": F.to_json(said), "depth": F.lit(None).cast("long")}).select(columns)
+    linked = link_tool_calls(messages, schemas).withColumn("role", F.lit("assistant")).select(columns)
+    return linked.union(others).orderBy(
+        "conv_id", "turn", F.expr(IS_RESULT), F.expr(IS_CALL), "depth", "call_id"
+    )

@@ -1,6 +1,6 @@
 import json
 
-from ridescope.llm.tool_calls import call_depths, link_tool_calls
+from ridescope.llm.tool_calls import call_depths, format_chats, link_tool_calls
 
 MESSAGES = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, parent_id string"
 SCHEMAS = "tool string, parameter string, type string, required boolean"
@@ -40,3 +40,33 @@ def test_links_checks_and_orders(spark):
 def test_long_chains_take_few_rounds(spark):
     calls = spark.range(300).selectExpr("1L as conv_id", "string(id) as call_id", "string(id - 1) as parent_id")
     assert {r["call_id"]: r["depth"] for r in call_depths(calls).collect()} == {str(k): k for k in range(300)}
+
+
+def test_every_message_is_kept_in_order(spark):
+    """The chat turns are made up for the test."""
+    rows = [
+        (1, 0, "system", "be\nbrief", None, None, None, None),
+        (1, 1, "user", "add one and two, please", None, None, None, None),
+        (1, 2, "assistant", "I add them.", "a", "sum", '{"x": 1}', None),
+        (1, 3, "tool", "three\nin all", "a", None, None, None),
+        (1, 3, "tool", "three\nin all", "a", None, None, None),
+        (1, 4, "tool", "stray", "q", None, None, None),
+        (1, 5, "assistant", None, "a", "sum", "x is 1", None),
+        (1, 6, "assistant", "It is three.", None, None, None, None),
+        (1, 7, "tool", "nameless", None, None, None, None),
+        (None, 1, "user", "lost", None, None, None, None),
+    ]
+    schemas = spark.createDataFrame([("sum", "x", "integer", True)], SCHEMAS)
+    got = [(r["turn"], r["errors"], json.loads(r["json"])) for r in format_chats(spark.createDataFrame(rows, MESSAGES), schemas).collect()]
+    call = {"arguments": {"x": 1}, "content": "I add them.", "id": "a", "name": "sum", "result": "three\nin all"}
+    assert got == [
+        (1, ["no conversation"], {"content": "lost", "role": "user"}),
+        (0, [], {"content": "be\nbrief", "role": "system"}),
+        (1, [], {"content": "add one and two, please", "role": "user"}),
+        (2, [], call),
+        (3, ["repeated result"], {"content": "three\nin all", "id": "a", "role": "tool"}),
+        (4, ["no call"], {"content": "stray", "id": "q", "role": "tool"}),
+        (5, ["repeated call"], {"arguments": "x is 1", "id": "a", "name": "sum", "role": "assistant"}),
+        (6, [], {"content": "It is three.", "role": "assistant"}),
+        (7, ["no identifier"], {"content": "nameless", "role": "tool"}),
+    ]
