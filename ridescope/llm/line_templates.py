@@ -3,8 +3,10 @@
 Every line is parsed down a tree of fixed depth: its number of tokens, its
 leading tokens, then its template. Tokens are generalised from their first
 digit on, so dates, ids and counts don't matter. In a longer line, one stretch
-behind the leading tokens may vary as a whole. Templates that recur in another
-document are boilerplate: their lines stay in the first document only.
+behind the leading tokens may vary as a whole. Most of a template must be
+constant words; lines with fewer, such as rows of numbers, are data and match
+only their equals. Templates that recur in another document are boilerplate:
+their lines stay in the first document only.
 """
 
 from __future__ import annotations
@@ -12,19 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Depth of leading tokens that are never generalised, and the number of
-# stretches of which one may vary: at least two thirds of a line are constant.
+# Depth of leading tokens, which vary in their digits only, and the number of
+# stretches behind them of which one may vary as a whole.
 LEADING = 3
 STRETCHES = 3
-# Lines with fewer tokens carry too little to be called boilerplate; lines with
-# fewer than LONG tokens must agree in every token but for its digits.
+# Lines with fewer tokens carry too little to be called boilerplate, and
+# templates with fewer constant words too little to stand for different lines.
+# Lines with fewer than LONG tokens must agree in every token but for its digits.
 SHORTEST = 3
 LONG = 12
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of all templates that ``line`` fits, as an array; none for short lines."""
+    """Hashes of all templates that ``line`` fits, as an array; none for short lines.
+
+    A line without enough constant words has one hash, of all its tokens.
+    """
     tokens = F.split(F.regexp_replace(F.trim(line), r"[0-9]\S*", "<*>"), r"\s+")
+    exact = F.xxhash64(F.lit("exact"), F.split(F.trim(line), r"\s+"))
 
     def keys(tokens: Column) -> Column:
         size = F.size(tokens)
@@ -33,9 +40,12 @@ def template_keys(line: Column) -> Column:
         parts = [F.xxhash64(F.slice(tokens, LEADING + 1 + k * step, step)) for k in range(STRETCHES)]
         whole = F.xxhash64(head, *parts)
         varied = [F.xxhash64(head, F.lit(k), *(p for j, p in enumerate(parts) if j != k)) for k in range(STRETCHES)]
+        constant = F.size(F.filter(tokens, lambda token: ~token.endswith("<*>")))
+        enough = F.greatest(F.lit(SHORTEST), F.floor(size / 2) + 1)
         return (
             F.when(size < SHORTEST, F.array().cast("array<long>"))
-            .when(size < LONG, F.array(whole))
+            .when(constant < enough, F.array(exact))
+            .when((size < LONG) | (constant - step < enough), F.array(whole))
             .otherwise(F.array(whole, *varied))
         )
 

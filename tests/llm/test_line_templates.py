@@ -21,6 +21,19 @@ def test_templates_drop_in_later_documents_only(spark):
     assert got[4] == (rows[3][1], 0)  # a leading token differs
 
 
+def test_rows_of_data_match_only_their_equals(spark):
+    long = "a1 b2 c3 {} on 4 of 5 at 6 by 7 in 8 to 9"
+    rows = [
+        (1, "1 2 3\n12.5 kg 7\nAnn 31 12 9 4\n" + long.format("x") + "\n0 0 0", "en", "a"),
+        (2, "4 5 6\n13.5 kg 8\nBob 30 11 8 5\n" + long.format("y") + "\n0 0 0", "en", "a"),
+        (3, "7 8 9\n14.5 kg 9\nAnn 29 10 7 6\n" + long.format("x").replace("9", "8"), "en", "a"),
+    ]
+    got = texts(drop_recurring_lines(spark.createDataFrame(rows, DOCS)))
+    assert got[1] == (rows[0][1], 0)
+    assert got[2] == (rows[1][1].removesuffix("\n0 0 0"), 1)
+    assert got[3] == (rows[2][1], 0)
+
+
 def test_odd_rows(odd_docs, no_docs):
     docs = odd_docs.selectExpr("*", "'mine' as n_dropped_lines", "1 as line", "2 as template")
     got = drop_recurring_lines(docs)
