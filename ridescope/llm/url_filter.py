@@ -2,28 +2,27 @@
 
 URLs that a rule decides teach two Markov models, one of accepted and one of
 rejected URLs. Each mixes contexts of up to five characters, longer ones
-counting more the better they are known. Other URLs are judged by the
-difference of the two log-likelihoods per character, against a bound that is
-calibrated on decided URLs which the models have not seen.
+counting more the better they are known. Contexts are counted exactly and stay
+in Spark, however many there are. Other URLs are judged by the difference of the
+two log-likelihoods per character, against a bound that is calibrated on decided
+URLs which the models have not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 LONGEST = 5
-BUCKETS = 1 << 17
 # Seen so often, a context weighs as much as all shorter ones together.
 TRUST = 4.0
 # One in so many decided URLs is kept from the models to calibrate the bound.
 HELD_OUT = 4
+# Log-likelihoods are summed as whole numbers of this size, the same in any order.
+UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -56,77 +55,57 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> tuple[Column,
     return pattern, verdict
 
 
-def contexts(url: str) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each character's contexts, shortest first, without and with it."""
-    codes = np.frombuffer(b"\n" * LONGEST + url.encode() + b"\n", np.uint8).astype(np.uint64) + np.uint64(1)
-    n = len(codes) - LONGEST
-    before = np.empty((LONGEST + 1, n), np.uint64)
-    state = np.zeros(n, np.uint64)
+def runs(url: Column) -> Column:
+    """Each byte of a URL and its end, behind the five bytes before it, as one number."""
+    framed = F.concat(F.lit("\n" * LONGEST), F.decode(F.encode(url, "UTF-8"), "ISO-8859-1"), F.lit("\n"))
+    codes = F.transform(F.split(framed, ""), lambda c: F.ascii(c).cast("long"))
+
+    def packed(codes: Column) -> Column:
+        places = F.sequence(F.lit(LONGEST), F.size(codes) - 1)
+        return F.transform(places, lambda i: sum(F.get(codes, i - k) * F.lit(256**k) for k in range(LONGEST + 1)))
+
+    # The codes are bound once, so that no place splits the URL again.
+    return F.element_at(F.transform(F.array(codes), packed), 1)
+
+
+def contexts(run: Column) -> Column:
+    """Keys of a run's contexts, shortest first, each without and with the last byte."""
+    keys = []
     for order in range(LONGEST + 1):
-        if order:
-            state = (state + codes[LONGEST - order : LONGEST - order + n]) * np.uint64(0x9E3779B97F4A7C15)
-        before[order] = state + np.uint64(order)
-    after = (before ^ codes[LONGEST:]) * np.uint64(0xD6E8FEB86659FD93)
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    return (before * np.uint64(0xBF58476D1CE4E5B9)) >> shift, after >> shift
-
-
-@dataclass
-class UrlModel:
-    """Counts by verdict, without and with the next character, and the bound."""
-
-    counts: np.ndarray
-    bound: float = 0.0
-
-    def score(self, url: str) -> float:
-        """Log-likelihood as an accepted over that as a rejected URL, per character."""
-        before, after = contexts(url)
-        logs = []
-        for known in self.counts:
-            chance = np.full(before.shape[1], 1 / 256)
-            for order in range(LONGEST + 1):
-                chance = (known[1][after[order]] + TRUST * chance) / (known[0][before[order]] + TRUST)
-            logs.append(np.log(np.minimum(chance, 1.0)).mean())
-        return float(logs[0] - logs[1])
-
-    def scores(self, url: Column) -> Column:
-        @F.arrow_udf("double")
-        def scored(urls: pa.Array) -> pa.Array:
-            return pa.array([self.score(u or "") for u in urls.to_pylist()], pa.float64())
-
-        return scored(url)
-
-
-def fit_urls(decided: DataFrame) -> UrlModel:
-    """Fit the models and the bound from ``url`` and ``verdict``, over all rows.
-
-    The driver receives a fixed number of hashed counts, however many URLs there
-    are. If either verdict is missing, there is nothing to compare and every
-    URL scores zero, which is accepted.
-    """
+        before = F.shiftright(run, 8).bitwiseAND(F.lit(256**order - 1))
+        after = run.bitwiseAND(F.lit(256 ** (order + 1) - 1))
+        keys += [before + F.lit(2 * order << 48), after + F.lit(2 * order + 1 << 48)]
+    return F.array(*keys)
+
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2, BUCKETS), np.int64)
-        for batch in batches:
-            for url, verdict in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for kind, buckets in enumerate(contexts(url)):
-                    np.add.at(sums[int(verdict == BLOCK), kind], buckets.astype(np.int64).ravel(), 1)
-        flat = sums.ravel()
-        there = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(flat[there])], ["bucket", "n"])
-
-    rows = decided.select("url", "verdict", (F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0).alias("held"))
-    sums = rows.where("not held").select("url", "verdict").mapInArrow(counted, "bucket int, n long")
-    table = sums.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * BUCKETS)
-    counts[table.column("bucket").to_numpy()] = table.column("n").to_numpy()
-    model = UrlModel(counts.reshape(2, 2, BUCKETS))
-    if not all(known.any() for known in model.counts):
-        return UrlModel(np.zeros((2, 2, BUCKETS)))
-    score = F.round(model.scores(F.col("url")) * 50).cast("int")
-    found = rows.where("held").select("verdict", score.alias("score")).groupBy("verdict", "score").count().collect()
-    model.bound = _bound({(r["verdict"], r["score"]): r["count"] for r in found}) / 50
-    return model
+def count_contexts(decided: DataFrame) -> DataFrame:
+    """How often each context occurs in accepted and in rejected URLs: ``key``, ``allow``, ``block``."""
+    sums = [F.sum(v).alias(v) for v in (ALLOW, BLOCK)]
+    marks = [(F.col("verdict") == v).cast("long").alias(v) for v in (ALLOW, BLOCK)]
+    seen = decided.select(F.explode(runs(F.col("url"))).alias("run"), *marks).groupBy("run").agg(*sums)
+    return seen.select(F.explode(contexts(F.col("run"))).alias("key"), ALLOW, BLOCK).groupBy("key").agg(*sums)
+
+
+def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Log-likelihood of each ``url`` as an accepted over that as a rejected one, per byte.
+
+    Returns ``id``, the URL's hash, and ``score``. Every different run is looked
+    up and scored once.
+    """
+    spread = urls.distinct().select(F.xxhash64("url").alias("id"), F.explode(runs(F.col("url"))).alias("run"))
+    asked = spread.select("run").distinct().select("run", F.posexplode(contexts(F.col("run"))).alias("slot", "key"))
+    slots = range(2 * LONGEST + 2)
+    found = asked.join(counts, "key", "left").groupBy("run").agg(
+        *(F.coalesce(F.max(F.when(F.col("slot") == k, F.col(v))), F.lit(0)).alias(f"{v}{k}") for v in (ALLOW, BLOCK) for k in slots)
+    )
+    logs = []
+    for verdict in (ALLOW, BLOCK):
+        chance = F.lit(1 / 256)
+        for k in slots[::2]:
+            chance = (F.col(f"{verdict}{k + 1}") + TRUST * chance) / (F.col(f"{verdict}{k}") + TRUST)
+        logs.append(F.log(F.least(chance, F.lit(1.0))))
+    scored = found.select("run", F.round((logs[0] - logs[1]) / UNIT).cast("long").alias("units"))
+    return spread.join(scored, "run").groupBy("id").agg((F.sum("units") / F.count("*") * UNIT).alias("score"))
 
 
 def _bound(counts: dict[tuple[str, int], int]) -> float:
@@ -152,18 +131,28 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
 
     The longest rule that fits decides; ``rule`` and its verdict are then set
     and the score is null. All other URLs, null and malformed ones included,
-    are judged by the models. Columns with these names are replaced.
+    are judged by the models; without decided URLs of both verdicts they score
+    zero and are accepted. Columns with these names are replaced.
     """
     host, path = host_and_path(F.col(url))
     judged = pages.withColumns({"host": host, "path": path})
     pattern, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     judged = judged.withColumns({"rule": pattern, "verdict": verdict})
     spelled = F.concat("host", "path")
-    model = fit_urls(judged.where("verdict is not null").select(spelled.alias("url"), "verdict"))
-    # A decided URL needs no score, so the model gets an empty text for it.
-    open_url = F.when(F.col("verdict").isNull(), spelled)
-    scored = judged.withColumn("url_score", model.scores(open_url))
-    by_model = F.when(F.col("url_score") >= model.bound, ALLOW).otherwise(BLOCK)
+    told = judged.select(spelled.alias("url"), "verdict", F.xxhash64(spelled).alias("id"))
+    decided = F.col("verdict").isNotNull()
+    held_out = decided & (F.pmod("id", F.lit(HELD_OUT)) == 0)
+    counts = count_contexts(told.where(decided & ~held_out)).checkpoint()
+    # The empty context has key 0 and occurs in every URL.
+    if counts.where(f"key = 0 and {ALLOW} > 0 and {BLOCK} > 0").isEmpty():
+        scored, bound = judged.withColumn("url_score", F.lit(0.0)), 0.0
+    else:
+        scores = score_urls(told.where(~decided | held_out).select("url"), counts).checkpoint()
+        held = told.where(held_out).join(scores, "id").groupBy("verdict", F.round(F.col("score") * 50).cast("int").alias("score"))
+        bound = _bound({(r["verdict"], r["score"]): r["count"] for r in held.count().collect()}) / 50
+        scores = scores.select(F.col("id").alias("__id"), F.col("score").alias("url_score"))
+        scored = judged.drop("url_score").join(scores, F.xxhash64(spelled) == F.col("__id"), "left").drop("__id")
+    by_model = F.when(F.col("url_score") >= bound, ALLOW).otherwise(BLOCK)
     return scored.withColumns(
         {
             "url_score": F.when(F.col("verdict").isNull(), F.col("url_score")),

@@ -1,4 +1,8 @@
+import math
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from ridescope.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
@@ -50,3 +54,38 @@ def test_model_carries_verdicts_over(spark):
 def test_without_decided_urls_all_pass(spark):
     assert judged(spark, ["http://a.net/1"])["http://a.net/1"]["verdict"] == ALLOW
     assert judged(spark, []) == {}
+
+
+def test_counts_stay_exact_with_many_different_urls(spark):
+    draw = random.Random(5)
+
+    def noise():
+        return "".join(draw.choice("abcdefghijklmnopqrstuvwxyzé0123456789") for _ in range(40))
+
+    good = [f"good.org/news/{noise()}" for _ in range(6000)]
+    bad = [f"a.com/x/casino/{noise()}" for _ in range(6000)]
+    asked = [f"other.net/{word}/{noise()}" for word in ("news", "casino") for _ in range(20)]
+    got = judged(spark, [f"http://{u}" for u in good + bad + asked])
+    hashed = spark.createDataFrame([(u,) for u in good + bad], "url string").where(F.pmod(F.xxhash64("url"), F.lit(4)) != 0)
+    learned = {r["url"] for r in hashed.collect()}
+
+    def pieces(url):
+        text = b"\n" * 5 + url.encode() + b"\n"
+        return [[(text[i - k : i], text[i - k : i + 1]) for k in range(6)] for i in range(5, len(text))]
+
+    def log_likelihood(url, known):
+        logs = []
+        for place in pieces(url):
+            chance = 1 / 256
+            for k, (before, after) in enumerate(place):
+                chance = (known[k, after, 1] + 4 * chance) / (known[k, before, 0] + 4)
+            logs.append(math.log(min(chance, 1)))
+        return sum(logs) / len(logs)
+
+    known = []
+    for urls in (good, bad):
+        places = (place for url in urls if url in learned for place in pieces(url))
+        known.append(Counter(key for place in places for k, (b, a) in enumerate(place) for key in ((k, b, 0), (k, a, 1))))
+    for url in asked:
+        exact = log_likelihood(url, known[0]) - log_likelihood(url, known[1])
+        assert abs(got[f"http://{url}"]["url_score"] - exact) < 1e-6
