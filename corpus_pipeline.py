@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridescope.llm.bpe import encode_and_decode, read_automaton
 from ridescope.llm.jaccard import near_duplicates
-from ridescope.llm.language import UNKNOWN, fit_languages, identify_languages
+from ridescope.llm.language import fit_languages, identify_languages
 from ridescope.llm.line_templates import drop_recurring_lines
 from ridescope.llm.mixing import mix_sources
 from ridescope.llm.queries import tokenizer_file
@@ -19,9 +19,15 @@ from ridescope.session import new_run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents with text in some language."""
-    found = identify_languages(docs, fit_languages(docs), lang="__lang", score="__score", languages="__languages")
-    return found.where(F.col("__lang") != UNKNOWN).select(docs.columns)
+    """Keep documents with text in some language that the labelled ones teach.
+
+    Words with digits say nothing about the language and are not judged, so
+    that a text full of numbers is kept for its other words.
+    """
+    words = docs.withColumn("__words", F.regexp_replace("text", r"\S*[0-9]\S*", " "))
+    names = {"lang": "__lang", "score": "__score", "languages": "__languages"}
+    found = identify_languages(words, fit_languages(docs), text="__words", **names)
+    return found.where(F.size("__languages") > 0).select(docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

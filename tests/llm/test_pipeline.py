@@ -26,3 +26,13 @@ def test_stages_keep_columns_and_take_effect(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in result.collect()} == ids["mixture"]
     assert result.where("not round_trip").count() == 0
+
+
+def test_language_stage_drops_unlearned_scripts_and_keeps_short_texts(spark, sf01):
+    """The added texts and their numbers are made up for the test."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang", "source")
+    texts = ["это написано другими буквами", "これは別の文字で書かれています", "The house is old.", "and the", "Das ist nicht gut."]
+    texts.append("The order 4397110767823743 and 102938475610 of the 53121559072 is in.")
+    added = spark.createDataFrame([(-1 - k, text, None, "a") for k, text in enumerate(texts)], DOCS)
+    kept = corpus_pipeline.known_language(spark, docs.union(added), sf01)
+    assert {r["doc_id"] for r in kept.where("doc_id < 0").collect()} == {-3, -4, -5, -6}
