@@ -37,14 +37,30 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("__kept"))
-    return docs.join(first, F.col("doc_id") == F.col("__kept"), "left_semi")
+    """Keep one document of each class of near-duplicates: that with the smallest id.
+
+    Documents are told apart by id and text together. So those without an id
+    take part as well, behind all others, rows that repeat a document count
+    once, and different texts under one id are different documents.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(keyed, doc_id="__key").select(F.col("doc_id").alias("__key"), "class_id")
+    rows = keyed.groupBy("__key").agg(F.min("doc_id").alias("id"), F.count("*").alias("__rows"))
+    order = F.struct(F.col("id").isNull(), "id", "__key", "__rows")
+    first = rows.join(classes, "__key").groupBy("class_id").agg(F.min(order).alias("first"))
+    kept = keyed.join(first.select("first.__key", "first.__rows").checkpoint(), "__key")
+    # Only repeated rows are shuffled with their texts.
+    repeated = kept.where("__rows > 1").dropDuplicates(["__key"])
+    return kept.where("__rows = 1").union(repeated).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents towards the sources' target weights, in shuffled order."""
-    return mix_sources(docs, copy="__copy").select(docs.columns)
+    """Repeat documents towards the sources' target weights, in shuffled order.
+
+    The draw rests on ids, so a document without one is drawn by its text.
+    """
+    keyed = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
+    return mix_sources(keyed, doc_id="__key", copy="__copy").select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -36,3 +36,20 @@ def test_language_stage_drops_unlearned_scripts_and_keeps_short_texts(spark, sf0
     added = spark.createDataFrame([(-1 - k, text, None, "a") for k, text in enumerate(texts)], DOCS)
     kept = corpus_pipeline.known_language(spark, docs.union(added), sf01)
     assert {r["doc_id"] for r in kept.where("doc_id < 0").collect()} == {-3, -4, -5, -6}
+
+
+def test_one_row_of_each_class_with_or_without_ids(spark, words):
+    a, b, c, d = (" ".join(words[k : k + 100]) for k in (0, 100, 200, 300))
+    near = a.replace(words[5], "new", 1)
+    rows = [(1, a), (1, a), (2, near), (None, near), (None, b), (None, b), (3, c), (3, d), (3, d)]
+    docs = spark.createDataFrame([(k, text, "en", "a") for k, text in rows], DOCS)
+    kept = corpus_pipeline.one_of_each_class(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted([(a, 1), (b, None), (c, 3), (d, 3)])
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {k}", "en", "a" if k < 40 else "b") for k in range(440)]
+    drawn = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, DOCS), "")
+    times = {r["text"]: r["count"] for r in drawn.where("source = 'b'").groupBy("text").count().collect()}
+    assert 100 < len(times) < 400 and len(set(times.values())) > 1
