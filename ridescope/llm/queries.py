@@ -12,15 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridescope.llm.additive_quality import fit_quality, score_quality
 from ridescope.llm.bpe import encode_and_decode, read_automaton
 from ridescope.llm.divergence import fit_references, judge_quality
 from ridescope.llm.jaccard import near_duplicates
 from ridescope.llm.language import fit_languages, identify_languages
 from ridescope.llm.line_templates import drop_recurring_lines
 from ridescope.llm.mixing import mix_sources
+from ridescope.llm.ranked_search import ranked_search
 from ridescope.llm.secrets import find_secrets
 from ridescope.llm.top_k import top_k
 from ridescope.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from ridescope.llm.whitening import whiten
 
 URL_RULES = [
     Rule("org/", ALLOW),
@@ -41,10 +44,15 @@ def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> Dat
     return drop_recurring_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def _finite(vector: str) -> Column:
+    """Whether a vector has neither nulls nor components that are no finite number."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    finite = _finite("embedding")
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return top_k(rows.where(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0)
 
@@ -112,3 +120,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
     return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+# Probability from which a text is taken for a good one.
+GOOD_TEXT = 0.7
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a quarter of the documents teaches nothing."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = fit_quality(docs.where(~held_out), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    found = score_quality(docs, model).withColumn("held_out", held_out)
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= GOOD_TEXT).cast("int").alias("predicted"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return ranked_search(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the eight main components, whitened.
+
+    Components are counted in steps of 1/1024, so that sums over them are exact.
+    """
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(_finite("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    return whiten(rows.select("vec_id", steps.alias("vector")))
