@@ -11,9 +11,9 @@ EARTH_RADIUS_MILES = 3959.0
 # City centre used for the distance-to-centre feature (latitude, longitude).
 CITY_CENTRE = (45.5122, -122.6587)
 
-# A ZIP is a run of exactly five digits with a non-digit immediately before
-# and after it; the last such run in the address wins.
-ZIP_PATTERN = r"(?<=[^0-9])([0-9]{5})(?=[^0-9])"
+# A ZIP is a run of exactly five digits between two other characters. Matches
+# don't overlap, so one separator can't serve two runs; the last match wins.
+ZIP_PATTERN = r"[^0-9]([0-9]{5})[^0-9]"
 
 
 def extract_zip(address: Column, pattern: str = ZIP_PATTERN) -> Column:

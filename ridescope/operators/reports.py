@@ -188,20 +188,18 @@ def outcome_shares(tab: DataFrame, selected: list[str]) -> DataFrame:
 def top_n_with_other(tab: DataFrame, n: int, selected: list[str], other_row: bool = True) -> DataFrame:
     """Keep the n keys with the largest selected total; fold the rest into Other.
 
-    Ranking works on the per-key totals (one row per key), through a top-k
-    that keeps n rows per task; the kept keys are broadcast (n rows) to split
-    the cross-tab."""
+    A kept key that is itself named Other takes the rest in, so that each key
+    and category has one row. Ranking works on the per-key totals (one row per
+    key), through a top-k that keeps n rows per task; the kept keys are
+    broadcast (n rows) to split the cross-tab."""
     sel = tab.filter(F.col("category").isin(*selected))
     totals = sel.groupBy("key_value").agg(F.sum("rides").alias("total"))
     kept = totals.orderBy(F.col("total").desc(), F.col("key_value").asc()).limit(n).select("key_value")
-    top = sel.join(F.broadcast(kept), "key_value", "left_semi")
     if not other_row:
-        return top.select("key_value", "category", "rides")
-    rest = sel.join(F.broadcast(kept), "key_value", "left_anti")
-    other = rest.groupBy("category").agg(F.sum("rides").cast("bigint").alias("rides")).select(
-        F.lit("Other").alias("key_value"), "category", "rides"
-    )
-    return top.select("key_value", "category", F.col("rides").cast("bigint").alias("rides")).unionByName(other)
+        return sel.join(F.broadcast(kept), "key_value", "left_semi").select("key_value", "category", "rides")
+    marked = sel.join(F.broadcast(kept.withColumn("kept", F.lit(True))), "key_value", "left")
+    name = F.when(F.col("kept"), F.col("key_value")).otherwise("Other").alias("key_value")
+    return marked.groupBy(name, "category").agg(F.sum("rides").cast("bigint").alias("rides"))
 
 
 def histogram(

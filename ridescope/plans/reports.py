@@ -216,10 +216,9 @@ top_keys AS (
   SELECT key_value FROM (SELECT key_value, sum(rides) AS total FROM tab GROUP BY 1)
   ORDER BY total DESC, key_value LIMIT 10
 )
-SELECT key_value, category, rides FROM tab WHERE key_value IN (SELECT key_value FROM top_keys)
-UNION ALL
-SELECT 'Other', category, CAST(sum(rides) AS BIGINT) FROM tab WHERE key_value NOT IN (SELECT key_value FROM top_keys)
-GROUP BY category
+SELECT CASE WHEN key_value IN (SELECT key_value FROM top_keys) THEN key_value ELSE 'Other' END AS key_value,
+  category, CAST(sum(rides) AS BIGINT) AS rides
+FROM tab GROUP BY 1, 2
 """
 )
 

@@ -14,7 +14,7 @@ from ridescope.functions.geo import CITY_CENTRE, haversine_miles
 from ridescope.functions.geo import extract_zip as zip_of
 from ridescope.operators.lifecycle import CLEAN_COLUMNS
 from ridescope.operators.lifecycle import clean_rides as build_clean_rides
-from ridescope.plans.sql_common import BAD_EVENT_SQL, with_rides
+from ridescope.plans.sql_common import BAD_EVENT_SQL, ZIP_SQL, with_rides
 from ridescope.session import ensure_utc, new_run_folder
 from ridescope.sources.extracts import INGESTED_COLUMNS
 from ridescope.sources.extracts import ingest_ride_extracts as ingest
@@ -58,16 +58,7 @@ def extract_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rides(spark, data_dir).select("rideId", "fromAddress", zip_of(F.col("fromAddress")).alias("Zip"))
 
 
-EXTRACT_ZIP_SQL = with_rides(
-    """
-SELECT rideId, fromAddress,
-  coalesce(CAST(list_filter(
-      runs[(CASE WHEN regexp_matches(coalesce(fromAddress, ''), '^[0-9]') THEN 2 ELSE 1 END)
-           :(len(runs) - CASE WHEN regexp_matches(coalesce(fromAddress, ''), '[0-9]$') THEN 1 ELSE 0 END)],
-      lambda x: length(x) = 5)[-1] AS INTEGER), 0) AS Zip
-FROM (SELECT *, regexp_extract_all(coalesce(fromAddress, ''), '[0-9]+') AS runs FROM latest)
-"""
-)
+EXTRACT_ZIP_SQL = with_rides(f"SELECT rideId, fromAddress, {ZIP_SQL} AS Zip FROM latest")
 
 
 def ride_distances(spark: SparkSession, data_dir: str) -> DataFrame:

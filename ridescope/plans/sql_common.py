@@ -40,6 +40,9 @@ BAD_EVENT_SQL = {
     for e, _ in _EVENTS
 }
 
+# The last five-digit run between two other characters, else 0.
+ZIP_SQL = "coalesce(CAST(regexp_extract_all(fromAddress, '[^0-9]([0-9]{5})[^0-9]', 1)[-1] AS INTEGER), 0)"
+
 RIDES_SQL = f"""
 stacked AS (
   SELECT * FROM ride_extract
@@ -72,8 +75,7 @@ latest AS (
 kept AS (
   SELECT *,
     (epoch(created_datetime) - epoch(pickup_datetime)) / 3600.0 AS created_hours_buffer,
-    (epoch(cancelled_datetime) - epoch(pickup_datetime)) / 3600.0 AS hours_warning,
-    regexp_extract_all(coalesce(fromAddress, ''), '[0-9]+') AS digit_runs
+    (epoch(cancelled_datetime) - epoch(pickup_datetime)) / 3600.0 AS hours_warning
   FROM latest
   WHERE pickup_datetime IS NOT NULL
     AND NOT (hour(pickup_datetime) = 23 AND minute(pickup_datetime) = 59)
@@ -105,10 +107,7 @@ clean AS (
          WHEN day(created_datetime) = day(pickup_datetime) AND month(created_datetime) = month(pickup_datetime) THEN 'CreatedDayOf'
          ELSE 'CreatedEarly' END AS create_hours_cat,
     CASE WHEN rideType IN ('ondemand', 'on-demand') THEN 1 ELSE 0 END AS on_demand,
-    coalesce(CAST(list_filter(
-        digit_runs[(CASE WHEN regexp_matches(coalesce(fromAddress, ''), '^[0-9]') THEN 2 ELSE 1 END)
-                   :(len(digit_runs) - CASE WHEN regexp_matches(coalesce(fromAddress, ''), '[0-9]$') THEN 1 ELSE 0 END)],
-        lambda x: length(x) = 5)[-1] AS INTEGER), 0) AS Zip,
+    {ZIP_SQL} AS Zip,
     3959.0 * 2 * atan2(sqrt(
         sin(radians(toLatitude - fromLatitude) / 2) * sin(radians(toLatitude - fromLatitude) / 2)
         + cos(radians(fromLatitude)) * cos(radians(toLatitude))

@@ -3,7 +3,8 @@ keeping the latest version of each ride, and reporting unreadable lines.
 
 Both layouts are read as Parquet tables (``ride_extract`` for the current
 layout, ``ride_extract_legacy`` for the older one); ``read_extract_csv`` reads
-the same layouts from headed CSV export folders.
+the same layouts from folders of headed CSV exports, and ``typed_exports`` turns
+such folders into a typed table of every record.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from ridescope.functions.times import (
     event_unreadable,
     file_date,
 )
+from ridescope.sources.headed_csv import FILE_NAME, read_headed_csv
 
 CURRENT_TABLE = "ride_extract"
 LEGACY_TABLE = "ride_extract_legacy"
@@ -106,28 +108,15 @@ def read_extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 NUMBER_COLUMNS = ("fromLatitude", "fromLongitude", "toLatitude", "toLogitude", "estimatedCost")
 
 
-def read_extract_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Headed CSV exports of any layout, stacked by column name.
+def read_extract_csv(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """Headed CSV exports of any layout, as stacked extract lines.
 
-    Files are grouped by their header line, so that folders may mix layouts and
-    column orders. Every column is read as text; an unreadable number becomes
-    NULL and odd dates survive to be judged by the typed reader.
-    ``extract_file`` is the file's own name where the export lacks it."""
-    lines = spark.read.text(folders).select("value", F.col("_metadata.file_path").alias("path"))
-    is_header = F.col("value").contains("rideId") & F.col("value").contains("pickupDate")
-    headers: dict[str, list[str]] = {}
-    for row in lines.filter(is_header).groupBy("path").agg(F.min("value").alias("header")).collect():
-        headers.setdefault(row["header"], []).append(row["path"])
-    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"'}
-    return stack_layouts(*(_typed_csv(spark.read.options(**options).csv(paths)) for paths in headers.values()))
-
-
-def _typed_csv(raw: DataFrame) -> DataFrame:
+    An unreadable number becomes NULL; odd dates survive to be judged by the
+    typed reader."""
+    raw = read_headed_csv(spark, folders, _needed_raw_columns())
     kinds = {"rideId": "bigint"} | dict.fromkeys(NUMBER_COLUMNS, "double")
-    columns = {c: F.col(c).try_cast(kind) for c, kind in kinds.items() if c in raw.columns}
-    if "extract_file" not in raw.columns:
-        columns["extract_file"] = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
-    return raw.withColumns(columns)
+    typed = raw.withColumns({c: F.col(c).try_cast(kind) for c, kind in kinds.items()})
+    return typed.withColumn("extract_file", F.coalesce("extract_file", FILE_NAME)).drop(FILE_NAME)
 
 
 def _not_nan(c: Column) -> Column:
@@ -154,6 +143,36 @@ def type_versions(stacked: DataFrame) -> DataFrame:
     return stacked.select(*cols)
 
 
+# Columns of a typed export beyond ids and event times. Names, phone numbers,
+# plates and fees are not among them and never leave the files.
+EXPORT_TEXTS = RIDE_TEXT_COLUMNS + (
+    "toAddress",
+    "vehicleType",
+    "cancelledReasonMessage",
+    "bookedBy",
+    "patientNotes",
+    "partnerRideId",
+    "partnerReferenceCode",
+)
+EXPORT_NUMBERS = NUMBER_COLUMNS + ("finalCost",)
+
+
+def typed_exports(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """Every record of headed CSV exports with different columns, typed.
+
+    One row per record, repeats kept. Columns are found by header name; what a
+    file lacks, an empty field and an unreadable number or time are NULL."""
+    raw = read_headed_csv(spark, folders, ["extract_file", "rideId", *EXPORT_TEXTS, *EXPORT_NUMBERS, *_event_pairs()])
+    numbers = [_not_nan(F.col(c).try_cast("double")).alias(c) for c in EXPORT_NUMBERS]
+    return raw.select(
+        F.coalesce("extract_file", FILE_NAME).alias("extract_file"),
+        F.col("rideId").try_cast("bigint").alias("rideId"),
+        *EXPORT_TEXTS,
+        *[event_timestamp(F.col(f"{e}Date"), F.col(f"{e}Time")).alias(EVENT_COLUMNS[e]) for e in EVENTS],
+        *numbers,
+    ).withColumnRenamed("toLogitude", "toLongitude")
+
+
 def version_order() -> list[Column]:
     """Newest version first: later file date, then later update time."""
     return [

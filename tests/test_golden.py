@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ridescope.functions.geo import extract_zip
 from ridescope.operators.demand import expected_completions, lagged_completions, scheduled_flags
 from ridescope.operators.evaluation import classification_metrics, roc_points
 from ridescope.operators.features import rider_history
 from ridescope.operators.lifecycle import clean_rides, expectation_class
-from ridescope.operators.reports import histogram
+from ridescope.operators.reports import histogram, top_n_with_other
 from ridescope.sources.extracts import INGESTED_COLUMNS
 
 TS = dt.datetime
@@ -128,3 +129,28 @@ def test_histogram_edges(spark):
     const = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     out = histogram(const, "x", 2).orderBy("bin").collect()
     assert [(r.lower, r.upper, r.rides) for r in out] == [(2.5, 3.0, 0), (3.0, 3.5, 2)]
+
+
+def test_last_five_digit_run_is_the_zip(spark):
+    """A separator belongs to one match only."""
+    cases = {
+        "x 11111 22222 y": 11111,
+        "x 11111, 22222 y": 22222,
+        "12 Elm St, Portland, OR 97215": 0,
+        "12 Elm St, Portland, OR 97215, USA": 97215,
+        "OR 97215-1234": 97215,
+        "12345 Elm": 0,
+        "no 12345 Elm": 12345,
+        "a 00501\nb": 501,
+        "a 123456 b": 0,
+        "": 0,
+        None: 0,
+    }
+    rows = spark.createDataFrame([(a,) for a in cases], "a string").select("a", extract_zip(F.col("a"))).collect()
+    assert dict(map(tuple, rows)) == cases
+
+
+def test_a_kept_key_named_other_takes_in_the_rest(spark):
+    tab = spark.createDataFrame([("Other", "x", 9), ("a", "x", 7), ("b", "x", 2), ("c", "x", 1)], "key_value string, category string, rides bigint")
+    assert sorted(map(tuple, top_n_with_other(tab, 2, ["x"]).collect())) == [("Other", "x", 12), ("a", "x", 7)]
+    assert sorted(map(tuple, top_n_with_other(tab, 1, ["x"], other_row=False).collect())) == [("Other", "x", 9)]
