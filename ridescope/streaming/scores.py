@@ -1,17 +1,15 @@
 """Scoring each new day of feed rows as it arrives.
 
-The feed folder is read as a file stream; the stream's checkpoint is the day
-cursor. Each micro-batch names the days it touched; those days are re-read in
-full from the feed (a partition-pruned read), scored, and written over the
-same days of the prediction table. A day replayed after a restart or a rewind
-therefore replaces its rows instead of doubling them, and a day whose files
-arrive over several batches is always scored whole.
+Each day of the feed that is new, or whose files have changed, is announced by
+a row in a file of its own, in order of the days. These files are the stream:
+a batch is one day, and the stream's checkpoint is the day cursor. The day is
+read whole from the feed (a partition-pruned read), scored, and written over the
+same day of the prediction table, so a day that is replayed after a restart or a
+rewind replaces its rows instead of doubling them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,32 +19,44 @@ from ridescope.sources.tables import overwrite_days
 DAY = "pickup_day"
 
 
+def announce_days(spark: SparkSession, feed_path: str, announced: str) -> None:
+    """Write a file into ``announced`` for each day that is new or has changed.
+
+    Only the days themselves, which the calendar bounds, reach the driver."""
+    feed = spark.read.parquet(feed_path)
+    days = feed.groupBy(DAY).agg(F.expr("max(_metadata.file_modification_time)").alias("changed")).where(f"{DAY} IS NOT NULL")
+    # Appending nothing makes the folder.
+    days.limit(0).coalesce(1).write.mode("append").parquet(announced)
+    known = spark.read.schema(days.schema).parquet(announced)
+    for row in days.join(known, [DAY, "changed"], "left_anti").orderBy(DAY).collect():
+        spark.createDataFrame([row], days.schema).coalesce(1).write.mode("append").parquet(announced)
+
+
 def score_feed_stream(
     spark: SparkSession,
     feed_path: str,
     target_table: str,
     score_day_rows,
     checkpoint: str,
-    files_per_batch: int = 1,
     wait: bool = True,
 ):
-    """Run the scoring stream over everything in ``feed_path`` now and stop.
+    """Run the scoring stream over all new days in ``feed_path`` and stop.
 
     ``score_day_rows`` maps feed rows to prediction-table rows. Returns the
-    finished (or, with ``wait=False``, running) streaming query."""
-    schema = spark.read.parquet(feed_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select(DAY).distinct().collect()]
-        if not days:
-            return
-        stamps = [d.isoformat() if isinstance(d, dt.date) else str(d) for d in days]
-        whole = spark.read.parquet(feed_path).filter(F.col(DAY).isin(*[F.lit(s).cast("date") for s in stamps]))
-        overwrite_days(score_day_rows(whole), target_table)
+    finished (or, with ``wait=False``, running) streaming query. The announced
+    days are kept beside the checkpoint."""
+    announced = f"{checkpoint}-days"
+    announce_days(spark, feed_path, announced)
+    schema = f"{DAY} date, changed timestamp"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(announced)
+
+    def each_day(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.collect():
+            whole = spark.read.parquet(feed_path).filter(F.col(DAY) == F.lit(row[DAY]))
+            overwrite_days(score_day_rows(whole), target_table)
 
     query = (
-        stream.writeStream.foreachBatch(each_batch)
+        stream.writeStream.foreachBatch(each_day)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -132,3 +132,14 @@ def test_written_queries_read_back_what_they_computed(spark, sf001):
 
     table = rides.clean_rides(spark, sf001)
     assert table.columns == list(CLEAN_COLUMNS) and table.inputFiles()[0].count("pickup_day=") == 1
+
+
+def test_a_score_shared_by_most_rows_is_ranked_by_id_over_several_tasks(spark):
+    from ridescope.operators.ranking import rank_desc
+
+    rows = [(i, 0.5 if i % 5 else i / 1000) for i in range(1000)] + [(2000, None)]
+    table = spark.createDataFrame(rows, "rideId long, prediction double")
+    ranked = rank_desc(table, "prediction", "rideId", ranges=8)
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [row["rideId"] for row in sorted(ranked.collect(), key=lambda r: r["rank"])] == [r[0] for r in want]
+    assert ranked.groupBy(F.spark_partition_id()).count().agg({"count": "max"}).first()[0] < 400
