@@ -216,3 +216,35 @@ def test_least_squares_matches_numpy(spark):
     model = least_squares().setLabelCol("Completed").setFeaturesCol("features").fit(rows)
     want = np.linalg.lstsq(np.c_[x, np.ones(80)], y, rcond=None)[0]
     assert [*model.coefficients, model.intercept] == pytest.approx(list(want), abs=1e-6)
+
+
+def test_adaboost_regressor_from_counts_is_that_of_the_rows(spark):
+    """Repeated rows are counted together; the trees are those of a plain fit."""
+    import json
+
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from ridescope.operators import models as md
+
+    draw = np.random.default_rng(8)
+    x = np.column_stack([draw.integers(0, 15, 500), draw.integers(0, 2, 500)]).astype(float)
+    y = x[:, 0] // 3 * 10 + 5 * x[:, 1] + draw.integers(0, 2, 500)
+    train = spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], ["features", "label"]).repartition(5)
+    counted = md.training_histogram(train, "label", "features")
+    assert counted.count() == len({(*r, t) for r, t in zip(x, y)}) < 500
+    assert counted.agg(F.sum("n")).first()[0] == 500
+    models = md.fit_adaboost_regressors(train, 10, [0.1, 1.0])
+    for rate, model in models.items():
+        plain = md._boost(x, y, np.ones(500), 10, rate)
+        assert np.allclose(model.log_betas, [weight for _, weight in plain])
+        for tree, (text, _) in zip(model.stages, plain):
+            assert np.allclose(md.apply_tree(tree, x), md.apply_tree(json.loads(text), x))
+
+
+def test_tree_regressors_score_every_configuration(spark, sf001):
+    from ridescope.plans.models import tree_regressors
+
+    found = {row["model"]: row["rmse"] for row in tree_regressors(spark, sf001, trees=(5,), rounds=(2, 6), rates=(0.1, 1)).collect()}
+    names = {f"{kind}_{n}_{rate}" for kind in ("boosting", "adaboost") for n in (2, 6) for rate in ("0.1", "1")}
+    assert set(found) == names | {"forest_5"} and all(rmse >= 0 for rmse in found.values())
