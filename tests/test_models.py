@@ -248,3 +248,22 @@ def test_tree_regressors_score_every_configuration(spark, sf001):
     found = {row["model"]: row["rmse"] for row in tree_regressors(spark, sf001, trees=(5,), rounds=(2, 6), rates=(0.1, 1)).collect()}
     names = {f"{kind}_{n}_{rate}" for kind in ("boosting", "adaboost") for n in (2, 6) for rate in ("0.1", "1")}
     assert set(found) == names | {"forest_5"} and all(rmse >= 0 for rmse in found.values())
+
+
+def test_only_cells_that_can_hold_a_neighbour_are_in_reach():
+    """No neighbour is lost, and far groups are not compared."""
+    import numpy as np
+
+    from ridescope.operators.sampling import cells_in_reach
+
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(40, 3)) + np.repeat([0, 100], 20)[:, None]
+    points = np.repeat(centres, 25, axis=0) + draw.normal(size=(1000, 3)) * 0.3
+    cell = np.repeat(np.arange(40), 25)
+    radii = np.array([np.linalg.norm(points[cell == c] - centres[c], axis=1).max() for c in range(40)])
+    near = cells_in_reach(centres, radii, np.full(40, 25), 30)
+    gaps = ((points[:, None] - points[None]) ** 2).sum(-1)
+    np.fill_diagonal(gaps, np.inf)
+    for point, row in enumerate(np.argsort(gaps, axis=1)[:, :30]):
+        assert near[cell[point], cell[row]].all()
+    assert near.mean() <= 0.5
