@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 CLASSES = ("lower", "upper", "digit", "space", "mark", "symbol", "other")
+CLASS_ITEMS = [f"class {name}".encode() for name in CLASSES]
 _WORDS_KEPT = 200_000
 
 
@@ -75,8 +76,8 @@ class Reference:
 def fit_references(docs: DataFrame, text: str = "text", lang: str = "lang", common: int = 100) -> dict[str, Reference]:
     """Count character classes and common words over all texts of each language.
 
-    A task forgets a word when its table is full and the word makes up less
-    than one in 20,000 words so far; common words are far above that. The
+    Tasks count words in tables of bounded size and pass them on when full, and
+    Spark adds them up, so every word counts however the texts are dealt. The
     driver receives ``common`` words for each language. Rows with a null text
     or language are not counted.
     """
@@ -84,36 +85,38 @@ def fit_references(docs: DataFrame, text: str = "text", lang: str = "lang", comm
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = defaultdict(lambda: np.zeros(len(CLASSES)))
         words: dict[str, Counter] = defaultdict(Counter)
-        totals: Counter = Counter()
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 raw = value.as_py().encode()
-                found = raw.split()
                 classes[name] += class_counts(raw)
-                words[name].update(found)
-                totals[name] += len(found)
+                words[name].update(raw.split())
                 if len(words[name]) > _WORDS_KEPT:
-                    least = totals[name] / 20_000
-                    words[name] = Counter({w: n for w, n in words[name].items() if n > least})
-        for name, total in totals.items():
-            rows = [(f"class {k}".encode(), int(n)) for k, n in zip(CLASSES, classes[name])]
-            rows += [(b"all words", total), *((b"word " + w, n) for w, n in words[name].items() if n > total / 20_000)]
-            items, sums = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows)), pa.array(items), pa.array(sums)], ["lang", "item", "n"])
+                    yield listed(name, words.pop(name), b"word ")
+                    yield listed(name, dict(zip(CLASS_ITEMS, classes.pop(name).astype(int).tolist())))
+        for name in list(classes):
+            yield listed(name, words.pop(name), b"word ")
+            yield listed(name, dict(zip(CLASS_ITEMS, classes.pop(name).astype(int).tolist())))
+
+    def listed(name: str, counts: dict[bytes, int], kind: bytes = b"") -> pa.RecordBatch:
+        items = [kind + item for item in counts]
+        columns = [pa.array([name] * len(items), pa.string()), pa.array(items, pa.binary()), pa.array(list(counts.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "item", "n"])
 
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), text)
-    sums = rows.mapInArrow(counted, "lang string, item binary, n long").groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    sums = rows.mapInArrow(counted, "lang string, item binary, n long").groupBy("lang", "item").agg(F.sum("n").alias("n")).checkpoint()
     is_word = F.substring("item", 1, 5) == F.lit(b"word ")
     place = F.row_number().over(Window.partitionBy("lang", is_word).orderBy(F.desc("n"), "item"))
-    top = sums.withColumn("place", place).where(f"place <= {max(common, len(CLASSES) + 1)}").orderBy("lang", "place")
+    top = sums.withColumn("place", place).where(f"place <= {max(common, len(CLASSES))}")
+    totals = sums.where(is_word).groupBy("lang").agg(F.lit(b"all words").alias("item"), F.sum("n").alias("n"), F.lit(0).alias("place"))
+    top = top.unionByName(totals).orderBy("lang", "place")
     found: dict[str, dict[bytes, int]] = defaultdict(dict)
     for row in top.toArrow().to_pylist():
         found[row["lang"]][row["item"]] = row["n"]
-    return {name: _reference(items) for name, items in found.items() if items[b"all words"]}
+    return {name: _reference(items) for name, items in found.items() if b"all words" in items}
 
 
 def _reference(items: dict[bytes, int]) -> Reference:
-    classes = np.array([items[f"class {k}".encode()] for k in CLASSES], float)
+    classes = np.array([items[k] for k in CLASS_ITEMS], float)
     words = {item[5:]: n for item, n in items.items() if item.startswith(b"word ")}
     shares = np.array([*words.values(), items[b"all words"] - sum(words.values())], float)
     return Reference(classes / classes.sum(), {w: k for k, w in enumerate(words)}, shares / shares.sum())

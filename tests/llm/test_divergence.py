@@ -37,3 +37,14 @@ def test_odd_rows(odd_docs, no_docs):
     assert got.count() == odd_docs.count()
     assert got.where("kept").count() == 0 and got.where("doc_id = 1 and n_words = 0").count() == 1
     assert judge_quality(odd_docs, fit_references(no_docs)).where("doc_id = 5 and base_failed").count() == 1
+
+
+def test_references_count_every_word_however_texts_are_dealt(spark):
+    """A rare word of a long text counts as much as one of a short text."""
+    texts = ["b " * 4_999 + "rare", "a " * 44_999 + "rare"]
+    docs = spark.createDataFrame([(k, text, "en", "a") for k, text in enumerate(texts)], DOCS)
+    for dealt in (docs.coalesce(1), docs.repartition(2, "doc_id"), docs.repartition(5)):
+        reference = fit_references(dealt)["en"]
+        shares = dict(zip(reference.words, reference.word_shares.tolist()))
+        assert shares == {b"a": 44_999 / 50_000, b"b": 4_999 / 50_000, b"rare": 2 / 50_000}
+        assert reference.word_shares[-1] == 0
