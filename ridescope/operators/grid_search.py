@@ -178,9 +178,13 @@ def boosted_errors(cells: pd.DataFrame, fold: int, sizes: list[int], rate: float
     return errors
 
 
-def _boosting_points(rows: DataFrame, features: list[str], label: str, fold: str, points: list[dict]) -> list[float]:
-    """Errors of all points. A larger ensemble's first rounds are the smaller one,
-    so sizes share a fit; each fit is a task that reads sums only."""
+def boosting_errors(
+    rows: DataFrame, features: list[str], label: str, fold: str, points: list[dict], scored: tuple[int, ...] = FOLDS
+) -> list[float]:
+    """Mean squared error of each point over the ``scored`` folds.
+
+    A larger ensemble's first rounds are the smaller one, so sizes share a fit;
+    each fit is a task that reads sums only."""
     cells = binned_sums(rows, features, label, fold)
     kinds = sorted({tuple(v for k, v in p.items() if k != "trees") for p in points})
     sizes = sorted({p["trees"] for p in points})
@@ -190,7 +194,7 @@ def _boosting_points(rows: DataFrame, features: list[str], label: str, fold: str
             for kind, k in zip(batch["kind"], batch["fold"]):
                 yield pd.DataFrame({"kind": kind, "trees": sizes, "mse": boosted_errors(cells, k, sizes, *kinds[kind])})
 
-    fits = [(kind, k) for kind in range(len(kinds)) for k in FOLDS]
+    fits = [(kind, k) for kind in range(len(kinds)) for k in scored]
     spark = rows.sparkSession
     parallel = spark.createDataFrame(spark.sparkContext.parallelize(fits, len(fits)), "kind int, fold int")
     errors = parallel.mapInPandas(fitted, "kind int, trees int, mse double").groupBy("kind", "trees").agg(F.avg("mse")).collect()
@@ -247,6 +251,6 @@ def grid_errors(rows: DataFrame, features: list[str], label: str, model: str, po
     if model in ("linear", "ridge", "lasso"):
         errors = _linear_points(rows, features, label, fold, model, points)
     else:
-        search = {"forest": _forest_points, "boosting": _boosting_points, "adaboost": _adaboost_points}[model]
+        search = {"forest": _forest_points, "boosting": boosting_errors, "adaboost": _adaboost_points}[model]
         errors = search(rows, features, label, fold, points)
     return [error**0.5 for error in errors]
