@@ -63,8 +63,29 @@ def test_matches_all_pairs(spark, words, monkeypatch):
     assert found(near_duplicates(spark.createDataFrame(rows, DOCS))) == brute_force(rows)
 
 
+def test_one_id_with_different_texts_keeps_all_links(spark, words):
+    first, second = (" ".join(words[at : at + 60]) for at in (0, 100))
+    rows = [(1, first), (1, second), (1, second), (4, first + " more"), (7, second + " more"), (8, "else")]
+    docs = spark.createDataFrame([(*row, "en", "a") for row in rows], DOCS)
+    assert found(near_duplicates(docs)) == {1: (1, 1), 4: (1, 1), 7: (1, 1), 8: (8, 0)}
+
+
+def test_slices_of_a_large_bucket_stay_connected(spark, words, monkeypatch):
+    """Near copies of one text, and texts at the threshold, in buckets of many slices."""
+    monkeypatch.setattr(jaccard, "SLICE_TEXTS", 20)
+    draw, rows = random.Random(3), []
+    for _ in range(150):
+        near = words[:100]
+        near[draw.randrange(100)] = draw.choice(words)
+        rows.append((len(rows), " ".join(near), "en", "a"))
+    for k in range(30):
+        own = words[200 + 20 * k : 250 + 20 * k]
+        rows += [(len(rows) + n, " ".join(own + words[n : n + 5]), "en", "a") for n in range(2)]
+    assert found(near_duplicates(spark.createDataFrame(rows, DOCS))) == brute_force(rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
-    got = found(near_duplicates(odd_docs.selectExpr("*", "'x' as class_id", "1 as digest", "2 as doc")))
+    got = found(near_duplicates(odd_docs.selectExpr("*", "'x' as class_id", "1 as node", "2 as doc")))
     assert got == {1: (1, 0), 2: (2, 0), 3: (3, 0), 4: (4, 0), 5: (5, 0), 6: (6, 0), 7: (7, 0)}
     assert near_duplicates(no_docs).count() == 0
 
