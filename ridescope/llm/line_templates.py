@@ -4,8 +4,8 @@ Every line is parsed down a tree of fixed depth: its number of tokens, its
 leading tokens, then its template. Tokens are generalised from their first
 digit on, so dates, ids and counts don't matter. In a longer line, one stretch
 behind the leading tokens may vary as a whole. Most of a template must be
-constant words; lines with fewer, such as rows of numbers, are data and match
-only their equals. Templates that recur in another document are boilerplate:
+constant words; lines with fewer, such as rows of numbers or lines of one or two
+words, match only their equals. Templates that recur in another document are boilerplate:
 their lines stay in the first document only.
 """
 
@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 # stretches behind them of which one may vary as a whole.
 LEADING = 3
 STRETCHES = 3
-# Lines with fewer tokens carry too little to be called boilerplate, and
-# templates with fewer constant words too little to stand for different lines.
+# Templates with fewer constant words carry too little to stand for different lines.
 # Lines with fewer than LONG tokens must agree in every token but for its digits.
 SHORTEST = 3
 LONG = 12
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of all templates that ``line`` fits, as an array; none for short lines.
+    """Hashes of all templates that ``line`` fits, as an array; none for blank lines.
 
     A line without enough constant words has one hash, of all its tokens.
     """
@@ -43,7 +42,7 @@ def template_keys(line: Column) -> Column:
         constant = F.size(F.filter(tokens, lambda token: ~token.endswith("<*>")))
         enough = F.greatest(F.lit(SHORTEST), F.floor(size / 2) + 1)
         return (
-            F.when(size < SHORTEST, F.array().cast("array<long>"))
+            F.when((size == 1) & (tokens[0] == ""), F.array().cast("array<long>"))
             .when(constant < enough, F.array(exact))
             .when((size < LONG) | (constant - step < enough), F.array(whole))
             .otherwise(F.array(whole, *varied))
@@ -59,8 +58,8 @@ def drop_recurring_lines(
     """Drop each line whose template occurs in a document with a smaller id.
 
     Adds ``dropped``, the number of lines taken out; a column of that name is
-    replaced and all others stay. Lines end at ``\\n``. Lines of fewer than
-    three tokens, and repeats within one document, stay. A null or empty text,
+    replaced and all others stay. Lines end at ``\\n``. Blank lines, and repeats
+    within one document, stay. A null or empty text,
     and a row without an id, stays as it is. Rows that repeat an id are treated
     alike. A document can end up with an empty text.
     """

@@ -11,16 +11,25 @@ def test_templates_drop_in_later_documents_only(spark):
     rows = [
         (1, "Printed on 2024-01-05 at 10:30\nFirst text here and on\n" + long.format("ann"), "en", "a"),
         (2, "Second text here and on\nPrinted on 2023-11-30 at 07:15", "en", "a"),
-        (3, "user ann opened the report on page 9 and left a note for the last reader of it\nok", "en", "a"),
+        (3, "user ann opened the report on page 9 and left a note for the last reader of it\nyes", "en", "a"),
         (4, "ok\nUser ann closed the report on page 9 and left a note for the last reader of it", "en", "a"),
     ]
     got = texts(drop_recurring_lines(spark.createDataFrame(rows, DOCS)))
     assert got[1] == (rows[0][1], 0)
     assert got[2] == ("Second text here and on", 1)
-    assert got[3] == ("ok", 1)  # one stretch of the line differs
+    assert got[3] == ("yes", 1)  # one stretch of the line differs
     assert got[4] == (rows[3][1], 0)  # a leading token differs
 
 
+def test_short_lines_match_only_their_equals(spark):
+    rows = [
+        (1, "Share this\nmenu\n\nPage 1\nfirst", "en", "a"),
+        (2, "menu\nShare it\n\n Share  this \nPage 2\nsecond", "en", "a"),
+    ]
+    got = texts(drop_recurring_lines(spark.createDataFrame(rows, DOCS)))
+    assert got == {1: (rows[0][1], 0), 2: ("Share it\n\nPage 2\nsecond", 2)}
+
+
 def test_rows_of_data_match_only_their_equals(spark):
     long = "a1 b2 c3 {} on 4 of 5 at 6 by 7 in 8 to 9"
     rows = [
