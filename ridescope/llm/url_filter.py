@@ -45,6 +45,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, upper.lower()), path
 
 
+def spelling(url: Column, host: Column) -> Column:
+    """What the models read: the whole URL, scheme, query and fragment included,
+    with its ``host`` as given; null counts as empty."""
+    scheme = F.regexp_extract(url, r"(?s)^.*?://", 0)
+    rest = F.substring(url, F.length(scheme) + F.length(host) + 1, F.length(url))
+    return F.coalesce(F.concat(scheme, host, rest), F.lit(""))
+
+
 def longest_rule(rules: list[Rule], host: Column, path: Column) -> tuple[Column, Column]:
     """Pattern and verdict of the longest rule that fits, else nulls."""
     pattern = verdict = F.lit(None).cast("string")
@@ -131,14 +139,14 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
 
     The longest rule that fits decides; ``rule`` and its verdict are then set
     and the score is null. All other URLs, null and malformed ones included,
-    are judged by the models; without decided URLs of both verdicts they score
+    are judged whole by the models; without decided URLs of both verdicts they score
     zero and are accepted. Columns with these names are replaced.
     """
     host, path = host_and_path(F.col(url))
     judged = pages.withColumns({"host": host, "path": path})
     pattern, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     judged = judged.withColumns({"rule": pattern, "verdict": verdict})
-    spelled = F.concat("host", "path")
+    spelled = spelling(F.col(url), F.col("host"))
     told = judged.select(spelled.alias("url"), "verdict", F.xxhash64(spelled).alias("id"))
     decided = F.col("verdict").isNotNull()
     held_out = decided & (F.pmod("id", F.lit(HELD_OUT)) == 0)

@@ -51,6 +51,17 @@ def test_model_carries_verdicts_over(spark):
     assert sum(got[u]["verdict"] == BLOCK for u in spam) >= 48
 
 
+def test_queries_fragments_and_urls_without_a_scheme_are_read(spark):
+    draw = random.Random(4)
+    urls = [f"http://good.org/{draw.randrange(10**6)}?news=1#top" for _ in range(300)]
+    urls += [f"http://a{draw.randrange(99)}.com/x{draw.randrange(10**6)}?casino-pills#buy" for _ in range(300)]
+    clean = [f"{start}{k}?news=1#top" for start in ("http://other.net/", "other.net/") for k in range(20)]
+    spam = [f"{start}{k}?casino-pills#buy" for start in ("http://other.net/", "other.net/") for k in range(20)]
+    got = judged(spark, urls + clean + spam)
+    assert sum(got[u]["verdict"] == ALLOW for u in clean) >= 38
+    assert sum(got[u]["verdict"] == BLOCK for u in spam) >= 38
+
+
 def test_without_decided_urls_all_pass(spark):
     assert judged(spark, ["http://a.net/1"])["http://a.net/1"]["verdict"] == ALLOW
     assert judged(spark, []) == {}
@@ -62,10 +73,10 @@ def test_counts_stay_exact_with_many_different_urls(spark):
     def noise():
         return "".join(draw.choice("abcdefghijklmnopqrstuvwxyzé0123456789") for _ in range(40))
 
-    good = [f"good.org/news/{noise()}" for _ in range(6000)]
-    bad = [f"a.com/x/casino/{noise()}" for _ in range(6000)]
-    asked = [f"other.net/{word}/{noise()}" for word in ("news", "casino") for _ in range(20)]
-    got = judged(spark, [f"http://{u}" for u in good + bad + asked])
+    good = [f"http://good.org/news/{noise()}" for _ in range(6000)]
+    bad = [f"http://a.com/x/casino/{noise()}" for _ in range(6000)]
+    asked = [f"http://other.net/{word}/{noise()}" for word in ("news", "casino") for _ in range(20)]
+    got = judged(spark, good + bad + asked)
     hashed = spark.createDataFrame([(u,) for u in good + bad], "url string").where(F.pmod(F.xxhash64("url"), F.lit(4)) != 0)
     learned = {r["url"] for r in hashed.collect()}
 
@@ -88,4 +99,4 @@ def test_counts_stay_exact_with_many_different_urls(spark):
         known.append(Counter(key for place in places for k, (b, a) in enumerate(place) for key in ((k, b, 0), (k, a, 1))))
     for url in asked:
         exact = log_likelihood(url, known[0]) - log_likelihood(url, known[1])
-        assert abs(got[f"http://{url}"]["url_score"] - exact) < 1e-6
+        assert abs(got[url]["url_score"] - exact) < 1e-6
