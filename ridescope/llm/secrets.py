@@ -5,7 +5,7 @@ fits. Three tests ask whether its symbols could be random: chi-squared
 uniformity, the number of runs, and serial correlation. How many of the tokens
 that look random truly are is then estimated for each encoding and length from
 all tokens of the corpus, and only so many are accepted that false discoveries
-stay rare.
+stay rare. Groups with few tokens lean on all others.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -48,6 +49,9 @@ ENCODINGS = {
 # each length band is twice as wide as the one before.
 BINS = 20
 FALSE_SHARE = 0.05
+# Each group's counts are joined by so many evenly spread tokens for each bin, and
+# by as many that are spread like all other groups' tokens.
+LENT = 2
 
 
 class Span(NamedTuple):
@@ -146,7 +150,7 @@ def _stratum(token: Column) -> Column:
     return F.concat_ws(" ", token["encoding"], band)
 
 
-def least_randomness(counts: dict[int, int], false_share: float = FALSE_SHARE) -> float:
+def least_randomness(counts: dict[int, float], false_share: float = FALSE_SHARE) -> float:
     """The lowest randomness to accept, given the number of tokens in each bin.
 
     Random tokens are spread evenly over all bins, others gather near zero. So
@@ -161,6 +165,25 @@ def least_randomness(counts: dict[int, int], false_share: float = FALSE_SHARE) -
     return 1.0
 
 
+def group_bounds(counts: dict[str, dict[int, int]]) -> dict[str, float]:
+    """The lowest randomness to accept for each group of tokens.
+
+    Few tokens can't tell how many of them are random. So each group borrows some,
+    which weigh little once it has many of its own. The least random bin is never
+    accepted: a random token that is alone in its group is found 19 times in 20,
+    unless tokens elsewhere are often half random."""
+    pooled = Counter()
+    for found in counts.values():
+        pooled.update(found)
+    bounds = {}
+    for name, found in counts.items():
+        others = {b: pooled[b] - found.get(b, 0) for b in range(BINS)}
+        share = min(1.0, LENT * BINS / max(1, sum(others.values())))
+        joined = {b: found.get(b, 0) + LENT + share * others[b] for b in range(BINS)}
+        bounds[name] = max(1 / BINS, least_randomness(joined))
+    return bounds
+
+
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All secret spans of each whole text: ``doc_id`` and ``spans``.
 
@@ -176,7 +199,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     counts: dict[str, dict[int, int]] = {}
     for row in tokens.groupBy(_stratum(F.col("token")).alias("stratum"), bins.alias("bin")).count().collect():
         counts.setdefault(row["stratum"], {})[row["bin"]] = row["count"]
-    bounds = [F.lit(x) for name, found in counts.items() for x in (name, least_randomness(found))]
+    bounds = [F.lit(x) for pair in group_bounds(counts).items() for x in pair]
     bound = F.create_map(*bounds) if bounds else F.create_map().cast("map<string,double>")
     accepted = F.filter("found.tokens", lambda t: (t["p"] >= bound[_stratum(t)]) & (bound[_stratum(t)] < 1))
     random = F.transform(accepted, lambda t: F.struct(F.lit("random").alias("kind"), t["start"], t["end"]))

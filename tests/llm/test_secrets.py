@@ -1,7 +1,7 @@
 import random
 import string
 
-from ridescope.llm.secrets import base_spans, encoding_of, find_secrets, least_randomness, random_candidates, randomness
+from ridescope.llm.secrets import base_spans, encoding_of, find_secrets, group_bounds, least_randomness, random_candidates, randomness
 from tests.llm.conftest import DOCS
 
 
@@ -47,6 +47,13 @@ def test_false_share_sets_the_bound():
     assert least_randomness({0: 500}) == 1
 
 
+def test_a_lone_random_token_is_found_19_times_in_20():
+    for others in ({}, {"ids": {0: 5000}}, {"keys": {b: 50 for b in range(20)}}):
+        accepted = [b / 20 >= group_bounds(others | {"lone": {b: 1}})["lone"] for b in range(20)]
+        assert accepted == [False] + [True] * 19
+    assert group_bounds({"ids": {0: 5000, 1: 900, 2: 300}})["ids"] >= 0.15
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = find_secrets(odd_docs.selectExpr("*", "1 as spans", "2 as found"))
     assert got.count() == odd_docs.count() and got.where("size(spans) <> 0").count() == 0
