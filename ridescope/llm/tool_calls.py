@@ -16,25 +16,27 @@ IS_RESULT = "coalesce(role = 'tool', false)"
 def call_depths(calls: DataFrame) -> DataFrame:
     """Each call's place in the order of dependence: 0 for calls that need no other.
 
-    ``calls`` has ``conv_id``, ``call_id`` and ``parent_id``, the call whose
-    result it uses. Every round doubles how far a call looks up its chain, so
+    ``calls`` has ``conv_id``, ``call_id``, ``turn`` and ``parent_id``, the call
+    whose result it uses. Adds ``depth``, and ``ready``: the latest turn of the
+    call and of all that it builds on. Every round doubles how far a call looks up its chain, so
     chains of any length take few rounds, and no task holds a conversation. A
     call in or behind a circle gets a null depth; an unknown parent counts as
     none.
     """
     known = calls.select("conv_id", F.col("call_id").alias("up"), F.lit(True).alias("known"))
-    state = calls.select(*CALL, F.col("parent_id").alias("up")).join(known, ["conv_id", "up"], "left")
-    state = state.select(*CALL, F.when(F.col("known"), F.col("up")).alias("up"))
+    state = calls.select(*CALL, F.col("turn").alias("ready"), F.col("parent_id").alias("up")).join(known, ["conv_id", "up"], "left")
+    state = state.select(*CALL, "ready", F.when(F.col("known"), F.col("up")).alias("up"))
     state = state.withColumn("depth", F.when(F.col("up").isNull(), 0).otherwise(1).cast("long")).checkpoint()
     calls_left, reach = state.agg(F.count("*"), F.count("up")).first()
     span = 1
     while reach and span <= calls_left:
-        above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("ready").alias("later"))
         climbing = state.where("up is not null").join(above, ["conv_id", "up"])
-        climbed = climbing.select(*CALL, F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
+        ready = F.greatest("ready", "later").alias("ready")
+        climbed = climbing.select(*CALL, ready, F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
         state = state.where("up is null").union(climbed).checkpoint()
         reach, span = state.where("up is not null").count(), 2 * span
-    return state.select(*CALL, F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return state.select(*CALL, "ready", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
 def argument_errors(arguments: Column, schema: Column) -> Column:
@@ -82,9 +84,9 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     need a ``call_id``. ``schemas`` has ``tool``, ``parameter``, ``type`` and
     ``required``.
 
-    Returns ``conv_id``, ``call_id``, ``turn``, ``depth``, ``tool``, ``errors``
-    and ``json``. Sorting a conversation by ``depth``, ``turn`` and ``call_id``
-    puts each call behind those that it builds on. ``errors`` is empty for a
+    Returns ``conv_id``, ``call_id``, ``turn``, ``ready``, ``depth``, ``tool``,
+    ``errors`` and ``json``. Sorting a conversation by ``ready``, ``depth`` and
+    ``call_id`` puts each call behind those that it builds on. ``errors`` is empty for a
     valid call; it names a missing result, an unknown tool, a circle of calls,
     arguments that are no JSON object, and arguments that break the schema.
     ``json`` has sorted keys and no spaces; a missing result is left out, and
@@ -119,7 +121,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         F.col("tool").alias("name"),
         F.col("result.text").alias("result"),
     )
-    return linked.select(*CALL, "turn", "depth", "tool", errors.alias("errors"), F.to_json(call).alias("json"))
+    return linked.select(*CALL, "turn", "ready", "depth", "tool", errors.alias("errors"), F.to_json(call).alias("json"))
 
 
 def unlinked_tool_messages(messages: DataFrame) -> DataFrame:
@@ -147,7 +149,8 @@ def format_chats(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     by conversation and turn; within a turn, spoken messages come first, then
     calls by ``depth``, then results.
 
-    A call stands at its own turn and holds its result, which gets no row of its
+    A call stands at its own turn, or at that of a later call which it builds on,
+    so that it always follows that one. It holds its result, which gets no row of its
     own. All other messages have a row each, with their whole text as
     ``content``. ``errors`` also names results without a call, repeated calls
     and results, and messages without a conversation or, for calls and results,
@@ -172,7 +175,8 @@ def format_chats(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     columns = ["conv_id", "turn", "role", "call_id", "depth", "tool", "errors", "json"]
     others = plain.unionByName(unlinked_tool_messages(messages))
     others = others.withColumns({"json": F.to_json(said), "depth": F.lit(None).cast("long")}).select(columns)
-    linked = link_tool_calls(messages, schemas).withColumn("role", F.lit("assistant")).select(columns)
-    return linked.union(others).orderBy(
-        "conv_id", "turn", F.expr(IS_RESULT), F.expr(IS_CALL), "depth", "call_id"
+    linked = link_tool_calls(messages, schemas).withColumn("role", F.lit("assistant")).select(*columns, "ready")
+    ordered = linked.union(others.withColumn("ready", F.col("turn"))).orderBy(
+        "conv_id", "ready", F.expr(IS_RESULT), F.expr(IS_CALL), "depth", "call_id"
     )
+    return ordered.select(columns)

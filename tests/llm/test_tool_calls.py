@@ -38,8 +38,22 @@ def test_links_checks_and_orders(spark):
 
 
 def test_long_chains_take_few_rounds(spark):
-    calls = spark.range(300).selectExpr("1L as conv_id", "string(id) as call_id", "string(id - 1) as parent_id")
-    assert {r["call_id"]: r["depth"] for r in call_depths(calls).collect()} == {str(k): k for k in range(300)}
+    calls = spark.range(300).selectExpr("1L as conv_id", "string(id) as call_id", "300 - id as turn", "string(id - 1) as parent_id")
+    got = {r["call_id"]: (r["depth"], r["ready"]) for r in call_depths(calls).collect()}
+    assert got == {str(k): (k, 300) for k in range(300)}
+
+
+def test_calls_follow_those_they_build_on(spark):
+    """The chat turns are made up for the test."""
+    rows = [
+        (1, 1, "assistant", None, "c", "sum", "{}", "b"),
+        (1, 2, "assistant", None, "b", "sum", "{}", "a"),
+        (1, 3, "user", "and now?", None, None, None, None),
+        (1, 4, "assistant", None, "a", "sum", "{}", None),
+        (1, 5, "assistant", None, "d", "sum", "{}", None),
+    ]
+    schemas = spark.createDataFrame([], SCHEMAS)
+    assert [r["turn"] for r in format_chats(spark.createDataFrame(rows, MESSAGES), schemas).collect()] == [3, 4, 2, 1, 5]
 
 
 def test_every_message_is_kept_in_order(spark):
