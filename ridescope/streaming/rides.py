@@ -2,17 +2,17 @@
 
 Two tables are maintained under a folder of the shared storage:
 
-* ``versions`` - the newest typed version of every ride ever seen (test and
-  out-of-study rides included), partitioned by a hash bucket of ``rideId``.
-  It remembers each ride's version key, so an older version arriving late can
-  never overwrite a newer one.
+* ``versions`` - the version key and pickup day of every ride version that was
+  ever the newest (test and out-of-study rides included), partitioned by the
+  week of its export file. It is only added to, and an older version arriving
+  late can never overwrite a newer one.
 * ``clean`` - the clean ride table, partitioned by ``pickup_day``.
 
-Applying a batch of extract lines touches only the ride buckets and pickup
-days of the rides in the batch: those partitions are read (pruned), merged
-with ``row_number() = 1`` over the version key, and written back with dynamic
-partition overwrite. Replaying a batch selects the same winners and rewrites
-the same rows, so it changes nothing. A stream wraps the same merge in
+Applying a batch of extract lines keeps the versions that are newer than those
+known of their rides. Only the pickup days that such a ride leaves or enters are
+read (pruned) and written back with dynamic partition overwrite, so what a batch
+writes follows the batch and these days, not all rides seen so far. A replayed
+batch holds nothing newer and changes nothing. A stream wraps the same merge in
 ``foreachBatch``; its checkpoint records which files were applied.
 """
 
@@ -23,16 +23,22 @@ from pyspark.sql import functions as F
 
 from ridescope.operators.lifecycle import clean_rides
 from ridescope.sources.extracts import INGESTED_COLUMNS, latest_versions, type_versions
-from ridescope.sources.tables import clear_days, open_table, overwrite_days, replace_table, table_name
+from ridescope.sources.tables import append_rows, clear_days, open_table, overwrite_days, replace_table, table_name, written
 
-# Buckets of the version table; a batch rewrites only the buckets it touches.
-RIDE_BUCKETS = 64
-BUCKET = "ride_bucket"
 DAY = "pickup_day"
+# Partitions of the version table: weeks since 1970, -1 for a file without a date.
+WEEK = "file_week"
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("rideId"), F.lit(RIDE_BUCKETS)).cast("int")
+def _newest(stacked: DataFrame) -> DataFrame:
+    """The newest typed version of each ride in some extract lines, written once."""
+    return written(latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date"), "ride-versions")
+
+
+def _version_keys(versions: DataFrame) -> DataFrame:
+    week = F.coalesce(F.floor(F.unix_date("file_date") / 7), F.lit(-1)).cast("int")
+    key = F.struct("file_date", "updated_datetime", "extract_file")
+    return versions.select("rideId", key.alias("version"), F.to_date("pickup_datetime").alias(DAY), week.alias(WEEK))
 
 
 class RideStore:
@@ -56,10 +62,9 @@ class RideStore:
 
     def initialize(self, stacked: DataFrame) -> None:
         """Build both tables from a first set of extract lines."""
-        versions = latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date")
-        versions = versions.withColumn(BUCKET, _bucket()).checkpoint()
-        replace_table(versions, self.versions_table, f"{self.folder}/versions", day=BUCKET)
-        replace_table(clean_rides(versions.drop(BUCKET, "file_date")), self.clean_table, f"{self.folder}/clean", day=DAY)
+        versions = _newest(stacked)
+        replace_table(_version_keys(versions), self.versions_table, f"{self.folder}/versions", day=WEEK)
+        replace_table(clean_rides(versions.drop("file_date")), self.clean_table, f"{self.folder}/clean", day=DAY)
 
     # -- merge -----------------------------------------------------------------------
 
@@ -69,34 +74,34 @@ class RideStore:
         The clean table is written first and the version table last. A batch
         that stopped in between is replayed with the old versions, which still
         know the day from which each ride has to go."""
-        spark = self.spark
-        incoming = latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date")
-        incoming = incoming.withColumn(BUCKET, _bucket()).checkpoint()
-        buckets = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not buckets:
-            return
-        stored = spark.table(self.versions_table).filter(F.col(BUCKET).isin(buckets))
-        merged = latest_versions(stored.unionByName(incoming)).checkpoint()
-        ids = incoming.select("rideId")
-        old_days = stored.join(ids, "rideId", "left_semi").select(F.to_date("pickup_datetime").alias(DAY))
-        winners = merged.join(ids, "rideId", "left_semi")
-        new_clean = clean_rides(winners.drop(BUCKET, "file_date")).checkpoint()
+        known = self.spark.table(self.versions_table).select("rideId", F.col("version").alias("_known"), DAY)
+        incoming = _newest(stacked.filter(F.col("rideId").isNotNull()))
+        version = F.struct("file_date", "updated_datetime", "extract_file")
+        keys = incoming.select("rideId", version.alias("_version"))
+        as_new = keys.join(known.drop(DAY), "rideId").filter(F.col("_known") >= F.col("_version")).select("rideId")
+        newer = written(incoming.join(as_new, "rideId", "left_anti"), "newer-versions")
+        ids = newer.select("rideId")
+        new_clean = written(clean_rides(newer.drop("file_date")), "newer-rides")
+        old_days = known.join(ids, "rideId", "left_semi").select(DAY)
         touched = old_days.unionByName(new_clean.select(DAY)).filter(F.col(DAY).isNotNull()).distinct()
         days = {r[0] for r in touched.collect()}
         if days:
             self._rewrite_days(days, ids, new_clean)
-        self._write_versions(merged)
+        self._write_versions(_version_keys(newer))
 
     def _rewrite_days(self, days: set, ids: DataFrame, new_clean: DataFrame) -> None:
         stored = self.spark.table(self.clean_table).filter(F.col(DAY).isin(*map(F.lit, days)))
         kept = stored.join(ids, "rideId", "left_anti")
-        rewritten = kept.unionByName(new_clean.select(*kept.columns)).checkpoint()
+        rewritten = kept.unionByName(new_clean.select(*kept.columns))
         present = {r[0] for r in rewritten.select(DAY).distinct().collect()}
+        # New files replace a day's old ones only after all of them are written.
         overwrite_days(rewritten, self.clean_table)
         clear_days(self.spark, self.clean_table, days - present)
 
-    def _write_versions(self, merged: DataFrame) -> None:
-        overwrite_days(merged, self.versions_table)
+    def _write_versions(self, newer: DataFrame) -> None:
+        append_rows(newer, self.versions_table)
+        # A stream's batch has its own session; this one must see the new files too.
+        self.spark.catalog.refreshTable(self.versions_table)
 
     def clean(self) -> DataFrame:
         return self.spark.table(self.clean_table)

@@ -103,6 +103,25 @@ def test_stream_restarts_in_a_new_store(spark, lines):
     assert rows_of_spark(store.clean().select("rideId", "status", "pickup_day")) == rows_of_spark(want)
 
 
+def test_a_batch_writes_no_more_than_its_own_versions(spark, lines):
+    from ridescope.streaming.rides import DAY
+
+    store = RideStore(spark, new_run_folder(spark, "small-batch"))
+    store.initialize(lines)
+    before = {table: set(spark.table(table).inputFiles()) for table in (store.versions_table, store.clean_table)}
+    last = lines.filter(F.col("extract_file") == lines.agg(F.max("extract_file")).first()[0])
+    store.apply(last)
+    assert all(set(spark.table(table).inputFiles()) == files for table, files in before.items())
+    # Made-up next export of one ride.
+    ride = store.clean().orderBy("rideId").first()
+    newer = lines.filter(F.col("rideId") == ride["rideId"]).limit(1).withColumn("extract_file", F.lit("rides_export_20240701.csv"))
+    store.apply(newer.withColumn("status", F.lit("NoShow")))
+    assert before[store.versions_table] < set(spark.table(store.versions_table).inputFiles())
+    gone = before[store.clean_table] - set(store.clean().inputFiles())
+    assert gone and all(f"{DAY}={ride[DAY]}" in name for name in gone)
+    assert store.clean().filter(F.col("rideId") == ride["rideId"]).first()["status"] == "NoShow"
+
+
 def test_crosstab_takes_any_value(spark):
     rows = [("a", "Completed", 2.0), ("a", "completed", 4.0), ("b", "it's `x`", None), ("a", "Completed", 3.0), (None, "z", 1.0)]
     rides = spark.createDataFrame(rows, "k string, c string, cost double")
