@@ -267,3 +267,11 @@ def test_only_cells_that_can_hold_a_neighbour_are_in_reach():
     for point, row in enumerate(np.argsort(gaps, axis=1)[:, :30]):
         assert near[cell[point], cell[row]].all()
     assert near.mean() <= 0.5
+
+
+def test_forest_rows_are_written_once_in_few_parts(spark):
+    from ridescope.operators.cancel_model import forest_rows
+
+    rows = forest_rows(spark.range(200).repartition(74).selectExpr("id", "uuid() AS drawn"))
+    assert rows.rdd.getNumPartitions() == 1
+    assert rows.exceptAll(rows.select("*")).count() == 0 and rows.count() == 200
