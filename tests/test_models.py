@@ -275,3 +275,31 @@ def test_forest_rows_are_written_once_in_few_parts(spark):
     rows = forest_rows(spark.range(200).repartition(74).selectExpr("id", "uuid() AS drawn"))
     assert rows.rdd.getNumPartitions() == 1
     assert rows.exceptAll(rows.select("*")).count() == 0 and rows.count() == 200
+
+
+def test_neighbours_are_found_among_a_share_of_the_positives(spark):
+    """Rows that meet a seventh of the positives still move towards one of all k nearest."""
+    import numpy as np
+
+    from ridescope.operators.sampling import smote
+
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(700, 3)).round(4)
+    rows = [(i, 1, *map(float, p)) for i, p in enumerate(points)] + [(1000 + i, 0, 0.0, 0.0, 0.0) for i in range(2500)]
+    table = spark.createDataFrame(rows, "rideId bigint, y int, a double, b double, c double")
+    new = smote(table, ["a", "b", "c"], k=60, block_size=300, most_met=100).toPandas()
+    assert sorted(new["synthetic_id"]) == list(range(1800))
+    gaps = ((points[:, None] - points[None]) ** 2).sum(-1)
+    np.fill_diagonal(gaps, np.inf)
+    near = np.argsort(gaps, axis=1)[:, :60]
+    low, high = np.minimum(points[:, None], points[near]), np.maximum(points[:, None], points[near])
+    for row in new[["a", "b", "c"]].to_numpy()[::10]:
+        assert ((low - 1e-9 <= row) & (row <= high + 1e-9)).all(-1).any()
+
+
+def test_positives_that_fit_a_task_are_not_copied_to_many(spark):
+    from ridescope.operators.sampling import BLOCK_SIZE, _dealt_cells
+
+    ranked = spark.range(1, 3001).selectExpr("int(id) AS idx", "array(double(id % 61), double(id % 47)) AS point")
+    _, cells, blocks = _dealt_cells(ranked, 3000, 50, BLOCK_SIZE)
+    assert blocks == 1 and [list(row["reach"]) for row in cells.collect()] == [[0]]
