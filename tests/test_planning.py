@@ -88,3 +88,17 @@ def test_a_day_scored_again_replaces_its_rows(spark):
         score_days(part, lambda day: day.select("id", F.lit(score).alias("score"), "pickup_day"), name, f"{folder}/scores")
     got = spark.table(name).groupBy("pickup_day").agg(F.count("*"), F.min("score"), F.max("score")).orderBy("pickup_day")
     assert [tuple(r)[1:] for r in got.collect()] == [(3, 1, 1), (3, 2, 2), (3, 1, 1)]
+
+
+def test_one_pass_scores_all_new_days(spark):
+    folder, passes = new_run_folder(spark, "passes"), []
+    rows = spark.sql("select id, date_add(date'2024-05-18', cast(id % 4 as int)) as pickup_day from range(12)")
+
+    def score(some):
+        passes.append(some)
+        return some.select("id", F.lit(1).alias("score"), "pickup_day")
+
+    name = table_name("scores", folder)
+    score_days(rows, score, name, f"{folder}/scores")
+    assert len(passes) == 1 and spark.table(name).select("id", "pickup_day").exceptAll(rows).isEmpty()
+    assert spark.table(name).count() == 12
