@@ -31,8 +31,8 @@ WEEK = "file_week"
 
 
 def _newest(stacked: DataFrame) -> DataFrame:
-    """The newest typed version of each ride in some extract lines, written once."""
-    return written(latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date"), "ride-versions")
+    """The newest typed version of each ride in some extract lines."""
+    return latest_versions(type_versions(stacked)).select(*INGESTED_COLUMNS, "file_date")
 
 
 def _version_keys(versions: DataFrame) -> DataFrame:
@@ -41,6 +41,11 @@ def _version_keys(versions: DataFrame) -> DataFrame:
     return versions.select("rideId", key.alias("version"), F.to_date("pickup_datetime").alias(DAY), week.alias(WEEK))
 
 
+def _by_day(clean: DataFrame) -> DataFrame:
+    """Rows dealt by pickup day, so that a day gets few files however many tasks write."""
+    return clean.hint("rebalance", DAY)
+
+
 class RideStore:
     """Version and clean-ride tables under ``folder``.
 
@@ -62,9 +67,9 @@ class RideStore:
 
     def initialize(self, stacked: DataFrame) -> None:
         """Build both tables from a first set of extract lines."""
-        versions = _newest(stacked)
+        versions = written(_newest(stacked), "ride-versions")
         replace_table(_version_keys(versions), self.versions_table, f"{self.folder}/versions", day=WEEK)
-        replace_table(clean_rides(versions.drop("file_date")), self.clean_table, f"{self.folder}/clean", day=DAY)
+        replace_table(_by_day(clean_rides(versions.drop("file_date"))), self.clean_table, f"{self.folder}/clean", day=DAY)
 
     # -- merge -----------------------------------------------------------------------
 
@@ -74,14 +79,15 @@ class RideStore:
         The clean table is written first and the version table last. A batch
         that stopped in between is replayed with the old versions, which still
         know the day from which each ride has to go."""
-        known = self.spark.table(self.versions_table).select("rideId", F.col("version").alias("_known"), DAY)
+        known = self.spark.table(self.versions_table)
         incoming = _newest(stacked.filter(F.col("rideId").isNotNull()))
-        version = F.struct("file_date", "updated_datetime", "extract_file")
-        keys = incoming.select("rideId", version.alias("_version"))
-        as_new = keys.join(known.drop(DAY), "rideId").filter(F.col("_known") >= F.col("_version")).select("rideId")
-        newer = written(incoming.join(as_new, "rideId", "left_anti"), "newer-versions")
+        # Incoming rides lie by id already, so only the known keys move to meet them.
+        latest = known.groupBy("rideId").agg(F.max("version").alias("_known"))
+        as_new = F.col("_known") >= F.struct("file_date", "updated_datetime", "extract_file")
+        newer = incoming.join(latest, "rideId", "left").filter(~F.coalesce(as_new, F.lit(False)))
+        newer = written(newer.select(incoming.columns), "newer-versions")
         ids = newer.select("rideId")
-        new_clean = written(clean_rides(newer.drop("file_date")), "newer-rides")
+        new_clean = clean_rides(newer.drop("file_date"))
         old_days = known.join(ids, "rideId", "left_semi").select(DAY)
         touched = old_days.unionByName(new_clean.select(DAY)).filter(F.col(DAY).isNotNull()).distinct()
         days = {r[0] for r in touched.collect()}
@@ -95,7 +101,7 @@ class RideStore:
         rewritten = kept.unionByName(new_clean.select(*kept.columns))
         present = {r[0] for r in rewritten.select(DAY).distinct().collect()}
         # New files replace a day's old ones only after all of them are written.
-        overwrite_days(rewritten, self.clean_table)
+        overwrite_days(_by_day(rewritten), self.clean_table)
         clear_days(self.spark, self.clean_table, days - present)
 
     def _write_versions(self, newer: DataFrame) -> None:

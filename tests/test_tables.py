@@ -122,6 +122,16 @@ def test_a_batch_writes_no_more_than_its_own_versions(spark, lines):
     assert store.clean().filter(F.col("rideId") == ride["rideId"]).first()["status"] == "NoShow"
 
 
+def test_a_day_gets_one_file_however_many_tasks_write(spark, lines):
+    from ridescope.streaming.rides import DAY
+
+    store = RideStore(spark, new_run_folder(spark, "few-files"))
+    odd_file = F.pmod(F.xxhash64("extract_file"), F.lit(2)) == 1
+    store.initialize(lines.filter(odd_file))
+    store.apply(lines.filter(~odd_file))
+    assert len(store.clean().inputFiles()) == store.clean().select(DAY).distinct().count()
+
+
 def test_crosstab_takes_any_value(spark):
     rows = [("a", "Completed", 2.0), ("a", "completed", 4.0), ("b", "it's `x`", None), ("a", "Completed", 3.0), (None, "z", 1.0)]
     rides = spark.createDataFrame(rows, "k string, c string, cost double")
